@@ -15,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorflow.operators.scan import BUCKET, BucketPlan, add_bucket, plan_buckets, running
+from sensorflow.operators.scan import BUCKET, BucketPlan, add_bucket, global_plan, plan_buckets, running
+from sensorflow.session import cut_lineage
 
 WINDOW_SECONDS = 5
 DELAY_SECONDS = 2
@@ -32,7 +33,7 @@ def window_end(ts: Column | str, size: int) -> Column:
 def _plan(df, order, plan, rows_per_bucket) -> BucketPlan:
     if plan is not None:
         return plan
-    return plan_buckets(df, order, rows_per_bucket) if rows_per_bucket else plan_buckets(df, order)
+    return global_plan(df, order, rows_per_bucket)
 
 
 def with_watermark_before(
@@ -77,7 +78,7 @@ def first_reaching(df: DataFrame, thresholds: DataFrame, order: str = "seq", ts:
     per_ts = df.groupBy(F.col(ts).alias("v")).agg(F.min(order).alias("s")).withColumn("_q", F.lit(1))
     qs = thresholds.select(F.col("q").alias("v")).distinct().select("v", F.lit(None).cast("bigint").alias("s"), F.lit(2).alias("_q"))
     both = per_ts.unionByName(qs).withColumn("_nv", -F.col("v"))
-    plan = plan_buckets(both, "_nv", rows_per_bucket) if rows_per_bucket else plan_buckets(both, "_nv")
+    plan = global_plan(both, "_nv", rows_per_bucket)
     out = running(add_bucket(both, "_nv", plan), [], ["_nv", "_q"], [("_first", "min", F.col("s"))], plan)
     return out.where(F.col("_q") == 2).select(F.col("v").alias("q"), F.col("_first").alias("first_seq"))
 
@@ -85,7 +86,7 @@ def first_reaching(df: DataFrame, thresholds: DataFrame, order: str = "seq", ts:
 def window_firings(
     df: DataFrame, size: int = WINDOW_SECONDS, delay: int = DELAY_SECONDS, lateness: int = LATENESS_SECONDS,
     key: str = "id", order: str = "seq", ts: str = "ts", temp: str = "temp",
-    plan: BucketPlan | None = None, rows_per_bucket: int | None = None,
+    plan: BucketPlan | None = None, rows_per_bucket: int | None = None, materialize: bool = True,
 ) -> DataFrame:
     """Every firing of per-key coldest-reading windows under a watermark and allowed lateness.
 
@@ -100,14 +101,24 @@ def window_firings(
       its on-time readings and the late updates that arrived so far, so the coldest reading is a
       running minimum per window in arrival order.
     * Too-late readings fire nothing.
+
+    With ``materialize`` the classified readings are checkpointed once, since three derived
+    tables read them.
     """
     plan = _plan(df, order, plan, rows_per_bucket)
     s = late_status(df, size, delay, lateness, order, ts, plan=plan)
+    if materialize:
+        s = cut_lineage(df.sparkSession, s)
+    return _firings(s, delay, key, order, ts, temp, plan, rows_per_bucket)
+
+
+def _firings(s: DataFrame, delay: int, key: str, order: str, ts: str, temp: str, plan: BucketPlan,
+             rows_per_bucket: int | None) -> DataFrame:
     best = F.struct(F.col(temp).alias("t"), F.col(order).alias("o"), F.col(ts).alias("ts"))
     on_time = s.where(F.col("status") == ON_TIME)
     regular = on_time.groupBy(key, "window_end").agg(F.min(best).alias("_m"))
     ends = regular.select((F.col("window_end") + F.lit(delay)).alias("q"))
-    triggers = first_reaching(df, ends, order, ts, rows_per_bucket)
+    triggers = first_reaching(s, ends, order, ts, rows_per_bucket)
     regular = regular.withColumn("q", F.col("window_end") + F.lit(delay)).join(triggers, on="q", how="left").select(
         F.col("first_seq").alias("trigger_seq"), key, "window_end",
         F.col("_m.o").alias(order), F.col("_m.ts").alias(ts), F.col("_m.t").alias(temp),
@@ -124,18 +135,22 @@ def window_firings(
 
 def late_job_output(
     df: DataFrame, size: int = WINDOW_SECONDS, delay: int = DELAY_SECONDS, lateness: int = LATENESS_SECONDS,
-    order: str = "seq", plan: BucketPlan | None = None, rows_per_bucket: int | None = None,
+    order: str = "seq", plan: BucketPlan | None = None, rows_per_bucket: int | None = None, materialize: bool = True,
 ) -> DataFrame:
     """The whole event-time job's output: firings (``kind = 'fire'``) and late readings (``'late'``).
 
     Columns ``kind, trigger_seq, id, window_end, ts, temp``; late rows carry the reading itself
-    with its own ``order`` value as the trigger.
+    with its own ``order`` value as the trigger. Readings are classified once and both outputs
+    are derived from that table.
     """
     plan = _plan(df, order, plan, rows_per_bucket)
-    fires = window_firings(df, size, delay, lateness, order=order, plan=plan, rows_per_bucket=rows_per_bucket).select(
+    s = late_status(df, size, delay, lateness, order, "ts", plan=plan)
+    if materialize:
+        s = cut_lineage(df.sparkSession, s)
+    fires = _firings(s, delay, "id", order, "ts", "temp", plan, rows_per_bucket).select(
         F.lit("fire").alias("kind"), "trigger_seq", "id", "window_end", "ts", "temp"
     )
-    late = too_late(df, size=size, delay=delay, lateness=lateness, order=order, plan=plan).select(
+    late = s.where(F.col("status") == TOO_LATE).select(
         F.lit("late").alias("kind"), F.col(order).alias("trigger_seq"), "id", "window_end", "ts", "temp"
     )
     return fires.unionByName(late)

@@ -39,23 +39,35 @@ class BucketPlan:
         return self.width is not None
 
 
-def plan_buckets(df: DataFrame, order: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> BucketPlan:
+def plan_buckets(
+    df: DataFrame, order: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET, min_buckets: int = 1
+) -> BucketPlan:
     """Choose a bucket width so that buckets hold about ``rows_per_bucket`` rows.
 
     One small aggregate (min, max and count of the order column) sizes the buckets; the result is
     three numbers. Buckets are equal ranges of the order value, so a bucket never holds more rows
-    than distinct order values in its range, whatever the key distribution.
+    than distinct order values in its range, whatever the key distribution. ``min_buckets``
+    spreads scans without a key (global numbering, the watermark) over at least that many tasks.
     """
     r = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi"), F.count(order).alias("n")).first()
     if r is None or r["n"] == 0:
         return BucketPlan(None)
-    n_buckets = math.ceil(r["n"] / max(1, rows_per_bucket))
+    n_buckets = max(math.ceil(r["n"] / max(1, rows_per_bucket)), min(min_buckets, r["n"]))
     if n_buckets <= 1:
         return BucketPlan(None)
     span = int(r["hi"]) - int(r["lo"]) + 1
     return BucketPlan(max(1, math.ceil(span / n_buckets)))
 
 
+def global_plan(df: DataFrame, order: str, rows_per_bucket: int | None = None, min_buckets: int = 1) -> BucketPlan:
+    """Bucket plan for scans without a key.
+
+    Below ``rows_per_bucket`` rows one task numbers everything, which is the cheapest plan;
+    larger inputs are cut into ranges scanned in parallel. ``min_buckets`` forces a cut.
+    """
+    return plan_buckets(df, order, rows_per_bucket or DEFAULT_ROWS_PER_BUCKET, min_buckets=min_buckets)
+
+
 def add_bucket(df: DataFrame, order: Column | str, plan: BucketPlan, name: str = BUCKET) -> DataFrame:
     """Add the bucket number of each row; buckets are non-decreasing in the order value."""
     if not plan.multi:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorflow.operators.routing import HIGH_THRESHOLD
-from sensorflow.operators.scan import BUCKET, OWN, BucketPlan, add_bucket, plan_buckets, running, with_halo
+from sensorflow.operators.scan import BUCKET, OWN, BucketPlan, add_bucket, global_plan, plan_buckets, running, with_halo
 from sensorflow.sources.tables import is_valid
 
 
@@ -34,7 +34,7 @@ def global_running_count(df, order="seq", plan=None, rows_per_bucket=None) -> Da
     The order range is cut into buckets; each bucket is numbered on its own and shifted by the
     number of rows in earlier buckets, taken from a table with one row per bucket.
     """
-    plan = _plan(df, order, plan, rows_per_bucket)
+    plan = plan if plan is not None else global_plan(df, order, rows_per_bucket)
     out = running(add_bucket(df, order, plan), [], [order], [("n", "count", F.lit(1))], plan)
     return out.select(order, "id", "n")
 

@@ -41,12 +41,13 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(spark: SparkSession, df):
-    """Materialise ``df`` in the shared checkpoint folder and return the re-read DataFrame.
+def cut_lineage(spark: SparkSession, df, name: str = "stage"):
+    """Write ``df`` as a Parquet table in the shared checkpoint folder and return it re-read.
 
-    Used between heavy stages so a lost executor recomputes from the written files instead of
-    the whole lineage.
+    Used where several later stages read the same intermediate result: it is computed once, in
+    one job, and a lost executor recomputes from the written files instead of the whole lineage.
+    The table stays in the checkpoint folder, which the cluster's retention policy manages.
     """
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
-    return df.checkpoint(eager=True)
+    path = work_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

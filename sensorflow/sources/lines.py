@@ -38,31 +38,43 @@ def parse_lines(
     Adds ``id``, ``ts_raw`` (the second field as an integer, in the line's own unit), ``ts``
     (epoch seconds), ``temp`` and ``reason``. ``ts_in_ms`` forces millisecond handling for every
     line; otherwise lines whose ``origin`` is in ``ms_origins`` are taken as milliseconds.
+    The line is split once and each field trimmed once, in successive projections, so long junk
+    lines are scanned a bounded number of times.
     """
+    cols = lines.columns
     fields = F.split(F.col(value), ",", -1)
-    n = F.size(fields)
-    id_ = F.get(fields, 0)
-    ts_raw = strict_integer(F.get(fields, 1))
-    temp = strict_decimal(F.get(fields, 2))
+    step = lines.select(
+        *cols,
+        F.size(fields).alias("_n"),
+        F.get(fields, 0).alias("_f0"),
+        trimmed(F.get(fields, 1)).alias("_f1"),
+        trimmed(F.get(fields, 2)).alias("_f2"),
+        (trimmed(F.col(value)) == "").alias("_blank"),
+    )
+    step = step.select(
+        *cols, "_n", "_f0", "_blank",
+        strict_integer("_f1", is_trimmed=True).alias("_ts"),
+        strict_decimal("_f2", is_trimmed=True).alias("_temp"),
+    )
     if ts_in_ms:
         is_ms = F.lit(True)
     elif origin is not None:
         is_ms = F.col(origin).isin(*ms_origins)
     else:
         is_ms = F.lit(False)
-    ts = F.when(is_ms, floor_div(ts_raw, 1000)).otherwise(ts_raw)
+    n = F.col("_n")
     reason = (
-        F.when(trimmed(F.col(value)) == "", F.lit(REASON_BLANK))
+        F.when(F.col("_blank"), F.lit(REASON_BLANK))
         .when(n < 3, F.lit(REASON_FIELDS))
-        .when(ts_raw.isNull(), F.lit(REASON_TS))
-        .when(temp.isNull(), F.lit(REASON_TEMP))
+        .when(F.col("_ts").isNull(), F.lit(REASON_TS))
+        .when(F.col("_temp").isNull(), F.lit(REASON_TEMP))
     )
-    return lines.select(
-        "*",
-        F.when(n >= 1, id_).alias("id"),
-        F.when(n >= 2, ts_raw).alias("ts_raw"),
-        F.when(n >= 2, ts).alias("ts"),
-        F.when(n >= 3, temp).alias("temp"),
+    return step.select(
+        *cols,
+        F.when(n >= 1, F.col("_f0")).alias("id"),
+        F.when(n >= 2, F.col("_ts")).alias("ts_raw"),
+        F.when(n >= 2, F.when(is_ms, floor_div(F.col("_ts"), 1000)).otherwise(F.col("_ts"))).alias("ts"),
+        F.when(n >= 3, F.col("_temp")).alias("temp"),
         reason.alias("reason"),
     )
 
