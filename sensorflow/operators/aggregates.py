@@ -21,11 +21,13 @@ def count_avg(df: DataFrame, key: str = "id", temp: str = "temp", count_name: st
 def latest_per_key(df: DataFrame, key: str = "id", order: str = "seq", cols=("ts", "temp")) -> DataFrame:
     """The last-arrived row per key: what a last-write-wins keyed store holds at the end.
 
-    ``max`` over a struct led by the order column is a partial aggregate, so the shuffle carries
-    one candidate per key and input partition.
+    ``order`` must be unique per key (arrival sequence). ``max_by`` with scalar values is a hash
+    aggregate with a partial step, so the shuffle carries one candidate per key and input
+    partition.
     """
-    best = F.max(F.struct(F.col(order).alias(order), *[F.col(c).alias(c) for c in cols])).alias("_m")
-    return df.groupBy(key).agg(best).select(key, *[F.col(f"_m.{c}").alias(c) for c in (order, *cols)])
+    return df.groupBy(key).agg(
+        F.max(order).alias(order), *[F.max_by(F.col(c), F.col(order)).alias(c) for c in cols]
+    )
 
 
 def hottest_per_key(df: DataFrame, key: str = "id", temp: str = "temp", order: str = "seq", ts: str = "ts") -> DataFrame:

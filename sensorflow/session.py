@@ -30,7 +30,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     Streaming checkpoints, lineage cuts and job outputs that must survive lost executors live
     there, never in a machine-local temporary folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise ValueError("spark.checkpoint.dir is not set; jobs need a shared folder for their state")
     return root.rstrip("/")
