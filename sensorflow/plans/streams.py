@@ -93,3 +93,11 @@ def lines_upserted_table(spark: SparkSession, work: str) -> DataFrame:
     """``sensor_temp`` as the last run of ``lines_jump_alerts_upsert`` left it."""
     snap = jobs.latest_snapshot(spark, f"{work}/sensor_temp")
     return snap.select("id", "temp")
+
+
+def topic_counts_index_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``(id, count)`` documents of the search index, from a checkpointed count over topic ``sensor``."""
+    work = work_dir(spark, "topic_counts")
+    stream = table_stream(spark, base_dir, "topic_records", TOPIC_SCHEMA)
+    jobs.run_available(jobs.start_topic_counts, stream, f"{work}/out", f"{work}/checkpoint")
+    return jobs.final_documents(spark, f"{work}/out")

@@ -181,3 +181,32 @@ def poll_progress(query: StreamingQuery, rows: int, timeout_s: float = 120.0) ->
 def latest_snapshot(spark: SparkSession, table_dir: str) -> DataFrame | None:
     """The newest complete snapshot written by ``start_latest_upsert``."""
     return _latest_snapshot(spark, table_dir, before=1 << 62)
+
+
+def start_topic_counts(records: DataFrame, out_dir: str, checkpoint: str, topic_name: str = "sensor",
+                       redelivery_window: str = "10 minutes", trigger=None, name=None) -> StreamingQuery:
+    """Count parsed CSV readings per sensor from a topic, each record once, continuously.
+
+    A record delivered again carries the same coordinates and production time; duplicates are
+    dropped within ``redelivery_window`` of the record time, which bounds the deduplication
+    state instead of remembering every record forever. Each batch writes the per-sensor documents
+    ``(id, count)`` it changed, keyed by id, so a replayed batch rewrites the same documents.
+    """
+    from sensorflow.sources.topics import parse_csv_values
+
+    deduped = (records.where(F.col("topic") == topic_name)
+               .withWatermark("timestamp", redelivery_window)
+               .dropDuplicatesWithinWatermark(["topic", "partition", "offset"]))
+    parsed = parse_csv_values(deduped).where(F.col("reason").isNull())
+    counts = parsed.groupBy("id").agg(F.count(F.lit(1)).alias("count"))
+    return _start(counts, checkpoint, _per_batch_writer(out_dir), "update", trigger or {"availableNow": True}, name)
+
+
+def final_documents(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The index content after all batches: per id, the document from its latest batch."""
+    return (
+        spark.read.parquet(out_dir)
+        .groupBy("id")
+        .agg(F.max(F.struct("batch_id", "count")).alias("_m"))
+        .select("id", F.col("_m.count").alias("count"))
+    )

@@ -69,3 +69,11 @@ def test_jump_alert_stream_and_upsert_replay(spark, scratch):
     work = spark.conf.get("sensorflow.last_lines_pipeline")
     assert_same_rows(rows_of(lines_upserted_table(spark, work).collect()), rows_of(lines_latest_temp(spark, base).collect()))
     assert os.path.isdir(work.replace("file:", ""))
+
+
+def test_topic_counts_stream_counts_each_record_once(spark):
+    from sensorflow.plans import streams, topics
+
+    base = data_dir("odd")
+    assert_same_rows(rows_of(streams.topic_counts_index_upsert(spark, base).collect()),
+                     rows_of(topics.topic_counts_index_upsert(spark, base).collect()))
