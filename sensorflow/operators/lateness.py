@@ -30,6 +30,17 @@ def window_end(ts: Column | str, size: int) -> Column:
     return c - F.pmod(c, F.lit(size)) + F.lit(size)
 
 
+def with_rowtime(df: DataFrame, ts: str = "ts", name: str = "rt") -> DataFrame:
+    """Expose event time as a timestamp column (``ts`` is epoch seconds; the session is UTC)."""
+    return df.withColumn(name, F.timestamp_seconds(F.col(ts)))
+
+
+def with_proctime(df: DataFrame, name: str = "pt", recorded: str | None = None) -> DataFrame:
+    """Expose processing time as a column: a recorded arrival column when replaying, otherwise
+    the micro-batch's current time."""
+    return df.withColumn(name, F.col(recorded) if recorded else F.current_timestamp())
+
+
 def _plan(df, order, plan, rows_per_bucket) -> BucketPlan:
     if plan is not None:
         return plan

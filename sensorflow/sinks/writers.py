@@ -123,3 +123,24 @@ def write_csv_snapshot(df: DataFrame, out_dir: str, columns: list[str]) -> None:
     if len(columns) != len(df.columns):
         raise ValueError(f"table has {len(columns)} columns, result has {len(df.columns)}")
     df.toDF(*columns).write.mode("overwrite").option("header", "true").csv(out_dir)
+
+
+def console(df: DataFrame, label: str | None = None, rows: int = 20) -> None:
+    """Print rows to standard output, prefixed with ``label`` when given (a batch ``show``)."""
+    from pyspark.sql import functions as F
+
+    out = df if label is None else df.select(F.lit(label).alias("label"), "*")
+    out.show(rows, truncate=False)
+
+
+def console_stream(df: DataFrame, checkpoint: str, label: str | None = None, mode: str = "append"):
+    """Print a stream's micro-batches to the console, prefixed with ``label`` when given."""
+    from pyspark.sql import functions as F
+
+    out = df if label is None else df.select(F.lit(label).alias("label"), "*")
+    return out.writeStream.format("console").outputMode(mode).option("checkpointLocation", checkpoint).start()
+
+
+def insert_into(df: DataFrame, table_name: str, overwrite: bool = False) -> None:
+    """Insert into an existing catalog table, matching columns by position, not by name."""
+    df.write.insertInto(table_name, overwrite=overwrite)
