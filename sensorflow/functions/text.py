@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 def split_dropping_trailing(col: Column | str, delimiter: str) -> Column:
     """Split on every occurrence of a one-character delimiter, then drop empty trailing fields.
 
-    This is the classic ``String.split`` contract the readings formats were written for:
+    This is the classic ``String.split`` behaviour the readings formats were written for:
     ``"a  b  "`` on a space gives ``["a", "", "b"]``, ``" a"`` gives ``["", "a"]``, an empty
     string gives one empty field and a string made only of delimiters gives no fields at all.
     Spark's ``split`` keeps trailing empty fields, so they are stripped first.

@@ -1,4 +1,4 @@
-"""Row-at-a-time models of the operators, used as brute-force references in tests.
+"""Row-at-a-time models of the operators, used as brute-force expectations in tests.
 
 Each model walks the rows in arrival order with plain Python state, exactly as a streaming
 operator would see them. They are slow and only meant for small inputs.

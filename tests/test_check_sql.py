@@ -1,4 +1,4 @@
-"""Each job with a reference SQL file returns the same rows as that SQL run in DuckDB."""
+"""Each job with a check SQL file returns the same rows as that SQL run in DuckDB."""
 
 import glob
 import inspect
@@ -34,7 +34,7 @@ def duck(base: str, sql: str):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("path", SQL_FILES, ids=lambda p: os.path.basename(p)[:-4])
-def test_job_matches_reference_sql(spark, folder, path):
+def test_job_matches_check_sql(spark, folder, path):
     name = os.path.basename(path)[:-4]
     base = data_dir(folder)
     exp = rows_of(duck(base, open(path).read()))
