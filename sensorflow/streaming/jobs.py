@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sensorflow.operators.lateness import window_end
 from sensorflow.sources.lines import parse_lines
-from sensorflow.streaming.processors import JumpAlert, RunningCount
+from sensorflow.streaming.processors import JumpAlert, RisingAlert, RunningCount
 
 
 def wait_until_done(query: StreamingQuery, timeout_s: float = 600.0) -> None:
@@ -210,3 +210,13 @@ def final_documents(spark: SparkSession, out_dir: str) -> DataFrame:
         .agg(F.max(F.struct("batch_id", "count")).alias("_m"))
         .select("id", F.col("_m.count").alias("count"))
     )
+
+
+def start_rising_alerts(readings: DataFrame, out_dir: str, checkpoint: str, interval_s: int = 10, clock: str = "arrived",
+                        trigger=None, name=None) -> StreamingQuery:
+    """Rising alerts per sensor over a reading stream, with the arrival column as the clock."""
+    valid = readings.where(F.col("temp").isNotNull() & ~F.isnan("temp")).withWatermark(clock, "0 seconds")
+    out = valid.groupBy("id").transformWithStateInPandas(
+        RisingAlert(interval_s * 1000, clock=clock), "id string, fire_time timestamp", "append", "EventTime"
+    )
+    return _start(out, checkpoint, _per_batch_writer(out_dir), "append", trigger or {"availableNow": True}, name)

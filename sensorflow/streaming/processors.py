@@ -81,3 +81,72 @@ class JumpAlert(StatefulProcessor):
 
     def close(self) -> None:
         pass
+
+
+def _timer_ms(deadline_us: int) -> int:
+    """Timers tick in milliseconds: the first tick at or after a microsecond deadline."""
+    return -(-deadline_us // 1000)
+
+
+class RisingAlert(StatefulProcessor):
+    """Alert ``(id, fire_time)`` when a rise is followed by ``interval_ms`` without a fall.
+
+    State per key: the last temperature, the pending deadline and whether it fired. Readings are
+    applied in arrival order; a deadline at or before a reading's clock fires first. A deadline
+    that no later reading of the key reaches fires from an event-time timer once the watermark
+    on the clock passes it. Run with ``timeMode="EventTime"`` after ``withWatermark`` on the clock.
+    """
+
+    def __init__(self, interval_ms: int = 10_000, order: str = "seq", clock: str = "arrived",
+                 initial_last: float = 4.9e-324):
+        self.interval_us = interval_ms * 1000
+        self.order = order
+        self.clock = clock
+        self.initial_last = initial_last
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.state = handle.getValueState(
+            "rise", StructType([StructField("last", DoubleType()), StructField("deadline", LongType()),
+                                StructField("fired", LongType())])
+        )
+
+    def _load(self):
+        if self.state.exists():
+            last, deadline, fired = self.state.get()
+            return last, deadline, bool(fired)
+        return self.initial_last, None, False
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        df = _rows(rows, [self.order])
+        if df.empty:
+            return
+        last, deadline, fired = self._load()
+        clocks = (pd.to_datetime(df[self.clock], utc=True).astype("datetime64[us, UTC]").astype("int64")).tolist()
+        out = []
+        for t, c in zip(df["temp"].tolist(), clocks):
+            if deadline is not None and not fired and deadline <= c:
+                out.append(deadline)
+                fired = True
+                self.handle.deleteTimer(_timer_ms(deadline))
+            if t > last and deadline is None:
+                deadline, fired = c + self.interval_us, False
+                self.handle.registerTimer(_timer_ms(deadline))
+            elif t < last:
+                if deadline is not None and not fired:
+                    self.handle.deleteTimer(_timer_ms(deadline))
+                deadline, fired = None, False
+            last = t
+        self.state.update((float(last), deadline, int(fired)))
+        if out:
+            yield pd.DataFrame({"id": [key[0]] * len(out), "fire_time": pd.to_datetime(out, unit="us", utc=True)})
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        last, deadline, fired = self._load()
+        expiry = expiredTimerInfo.getExpiryTimeInMs()
+        if deadline is not None and not fired and _timer_ms(deadline) == expiry:
+            self.state.update((float(last), deadline, 1))
+            yield pd.DataFrame({"id": [key[0]], "fire_time": pd.to_datetime([deadline], unit="us", utc=True)})
+
+    def close(self) -> None:
+        pass

@@ -77,3 +77,19 @@ def test_topic_counts_stream_counts_each_record_once(spark):
     base = data_dir("odd")
     assert_same_rows(rows_of(streams.topic_counts_index_upsert(spark, base).collect()),
                      rows_of(topics.topic_counts_index_upsert(spark, base).collect()))
+
+
+def test_rising_alert_stream_matches_batch_over_batches(spark, scratch):
+    from sensorflow.plans.readings import temp_rising_alert
+
+    base = data_dir("sf0.001")
+    src = table(spark, base, "readings")
+    land(src, f"{scratch}/in", "seq", 3)
+    stream = landing_folder(spark, f"{scratch}/in", READINGS_SCHEMA, max_files_per_trigger=1)
+    jobs.run_available(jobs.start_rising_alerts, stream, f"{scratch}/out", f"{scratch}/ck")
+    got = rows_of(spark.read.parquet(f"{scratch}/out").select("id", F.unix_micros("fire_time")).collect())
+    # A stream has no end of input: a deadline later than the last arrival fires only when the
+    # watermark passes it, so compare the alerts due by the last arrival.
+    last = src.agg(F.max(F.unix_micros("arrived"))).first()[0]
+    exp = [r for r in rows_of(temp_rising_alert(spark, base).select("id", F.unix_micros("fire_time")).collect()) if r[1] <= last]
+    assert_same_rows(got, exp)
