@@ -10,16 +10,17 @@ from dataclasses import dataclass
 
 import numpy as np
 
-HIDDEN = 8
+#: Units of the state in each direction, and of a character's embedding.
+HIDDEN, EMBED = 6, 7
 
 
 @dataclass
 class Tagger:
-    """Weights: ``embed`` (byte to gates), ``recur`` (state to gates) for both directions, ``out`` and
-    ``bias`` (states to tags), ``moves`` (from tag to tag). Tag 0 is outside."""
+    """Weights: ``embed`` (a column per byte), ``gates`` (from state, embedding and 1, for both directions),
+    ``out`` and ``bias`` (states to tags), ``moves`` (from tag to tag). Tag 0 is outside."""
 
     embed: np.ndarray
-    recur: np.ndarray
+    gates: np.ndarray
     out: np.ndarray
     bias: np.ndarray
     moves: np.ndarray
@@ -28,40 +29,50 @@ class Tagger:
     def fresh(cls, tags: int, seed: int = 5) -> Tagger:
         rng = np.random.default_rng(seed)
         draw = lambda *shape: rng.normal(0, 0.3, shape).astype(np.float32)
-        own = cls(draw(2, 4 * HIDDEN, 256), draw(2, 4 * HIDDEN, HIDDEN), draw(tags, 2 * HIDDEN), np.zeros((tags, 1), np.float32), np.zeros((tags, tags), np.float32))
-        own.embed[:, HIDDEN : 2 * HIDDEN] += 0.5
+        own = cls(draw(EMBED, 256) * 3, draw(2, 4 * HIDDEN, HIDDEN + EMBED + 1), draw(tags, 2 * HIDDEN), np.zeros((tags, 1), np.float32), np.zeros((tags, tags), np.float32))
+        own.gates[:, HIDDEN : 2 * HIDDEN, -1] += 0.5
         return own
 
     def weights(self) -> list[np.ndarray]:
-        return [self.embed, self.recur, self.out, self.bias, self.moves]
-
-    def _run(self, x: np.ndarray, way: int, keep: list | None = None) -> np.ndarray:
-        """States ``(time, hidden, window)`` of one direction for bytes ``x (time, window)``."""
-        n = HIDDEN
-        states = np.zeros((len(x), n, x.shape[1]), np.float32)
-        h, c = np.zeros((2, n, x.shape[1]), np.float32)
-        embed, gates, more = self.embed[way], np.empty((4 * n, x.shape[1]), np.float32), np.empty((4 * n, x.shape[1]), np.float32)
-        for t in range(len(x)) if way == 0 else range(len(x) - 1, -1, -1):
-            np.take(embed, x[t], axis=1, out=gates, mode="clip")
-            np.matmul(self.recur[way], h, out=more)
-            gates += more
+        return [self.embed, self.gates, self.out, self.bias, self.moves]
+
+    def _run(self, seen: np.ndarray, way: int, keep: list | None = None) -> np.ndarray:
+        """States ``(time, hidden, window)`` of one direction for embedded windows ``seen``."""
+        n, many = HIDDEN, seen.shape[2]
+        states = np.empty((len(seen), n, many), np.float32)
+        # The state, the embedding and 1: what the gates see.
+        z, c, s = np.zeros((n + EMBED + 1, many), np.float32), np.zeros((n, many), np.float32), np.empty((n, many), np.float32)
+        z[-1] = 1
+        gates, more = np.empty((4 * n, many), np.float32), np.empty((n, many), np.float32)
+        i, f, o, g = gates.reshape(4, n, many)
+        for t in range(len(seen)) if way == 0 else range(len(seen) - 1, -1, -1):
+            z[n:-1] = seen[t]
+            np.matmul(self.gates[way], z, out=gates)
             np.tanh(gates, out=gates)
-            # Rows: input, forget and output gate, each (1 + tanh) / 2, then the new content.
-            if keep is not None:
-                old, old_h = c, h
+            # Input, forget and output gate are (1 + tanh) / 2; then comes the new content.
             gates[: 3 * n] += 1
-            c = 0.5 * (gates[n : 2 * n] * c + gates[:n] * gates[3 * n :])
-            s = np.tanh(c)
-            h = 0.5 * gates[2 * n : 3 * n] * s
-            states[t] = h
             if keep is not None:
-                keep.append((t, gates.copy(), old, s, old_h))
+                keep.append((t, gates.copy(), c.copy(), z.copy()))
+            c *= f
+            np.multiply(i, g, out=more)
+            c += more
+            c *= 0.5
+            np.tanh(c, out=s)
+            np.multiply(o, s, out=z[:n])
+            z[:n] *= 0.5
+            states[t] = z[:n]
+            if keep is not None:
+                keep[-1] += (s.copy(),)
         return states
 
     def emissions(self, x: np.ndarray, keep: tuple = (None, None)) -> tuple[np.ndarray, np.ndarray]:
         """Scores ``(time, tag, window)`` and the states they come from."""
-        states = np.concatenate([self._run(x, 0, keep[0]), self._run(x, 1, keep[1])], 1)
-        return np.matmul(self.out, states) + self.bias, states
+        seen = np.take(self.embed, x, axis=1).swapaxes(0, 1)
+        ahead, back = self._run(seen, 0, keep[0]), self._run(seen, 1, keep[1])
+        scores = np.matmul(self.out[:, :HIDDEN], ahead)
+        scores += np.matmul(self.out[:, HIDDEN:], back)
+        scores += self.bias
+        return scores, (ahead, back)
 
     def tags(self, x: np.ndarray) -> np.ndarray:
         """The likeliest tag sequence of every window of ``x (time, window)``."""
@@ -108,25 +119,26 @@ class Tagger:
         gold = np.take_along_axis(scores, y[:, None], 1).sum((0, 1)) + self.moves[y[:-1], y[1:]].sum(0)
         d[np.arange(steps)[:, None], y, every] -= 1
         d_states = np.matmul(self.out.T, d)
-        d_out, d_bias = np.einsum("tkb,thb->kh", d, states), d.sum((0, 2))[:, None]
-        d_embed, d_recur, n = np.zeros_like(self.embed), np.zeros_like(self.recur), HIDDEN
+        d_out, d_bias = np.einsum("tkb,thb->kh", d, np.concatenate(states, 1)), d.sum((0, 2))[:, None]
+        d_embed, d_gates, n = np.zeros_like(self.embed), np.zeros_like(self.gates), HIDDEN
         for way in (0, 1):
             dh_next, dc_next = np.zeros((2, n, x.shape[1]), np.float32)
-            for t, gates, old, s, old_h in reversed(keep[way]):
+            for t, gates, old, z, s in reversed(keep[way]):
                 dh = d_states[t, way * n : way * n + n] + dh_next
                 i, f, o, g = gates.reshape(4, n, -1)
                 dc = dc_next + 0.5 * dh * o * (1 - s * s)
                 raw = np.concatenate([0.5 * dc * g * i * (2 - i), 0.5 * dc * old * f * (2 - f), 0.5 * dh * s * o * (2 - o), 0.5 * dc * i * (1 - g * g)])
                 dc_next = 0.5 * dc * f
-                dh_next = self.recur[way].T @ raw
-                d_recur[way] += raw @ old_h.T
+                back = self.gates[way].T @ raw
+                dh_next = back[:n]
+                d_gates[way] += raw @ z.T
                 hot = np.zeros((x.shape[1], 256), np.float32)
                 hot[every, x[t]] = 1
-                d_embed[way] += raw @ hot
-        return float((norm - gold).mean()), [v / x.shape[1] for v in (d_embed, d_recur, d_out, d_bias, d_moves)]
+                d_embed += back[n:-1] @ hot
+        return float((norm - gold).mean()), [v / x.shape[1] for v in (d_embed, d_gates, d_out, d_bias, d_moves)]
 
 
-def train(x: np.ndarray, y: np.ndarray, tags: int, steps: int = 250, batch: int = 96, rate: float = 0.03, seed: int = 5) -> Tagger:
+def train(x: np.ndarray, y: np.ndarray, tags: int, steps: int = 220, batch: int = 96, rate: float = 0.03, seed: int = 5) -> Tagger:
     """Fit a tagger to windows ``x (window, time)`` with tags ``y`` by Adam."""
     model, rng = Tagger.fresh(tags, seed), np.random.default_rng(seed)
     first, second = ([np.zeros_like(w) for w in model.weights()] for _ in range(2))

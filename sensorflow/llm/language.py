@@ -20,7 +20,7 @@ from .texts import LOWER, bounded_sample, slices, utf8
 BITS, GRAM = 16, 4
 #: Rows of each language that are learned from, at most.
 SAMPLE_ROWS = 4000
-STEPS = 12
+STEPS = 8
 #: What a language must add to the log likelihood, for each doubling of the text. N-grams overlap, so
 #: each letter counts ``GRAM`` times.
 PENALTY = 0.5 * GRAM
@@ -48,7 +48,7 @@ def grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 @dataclass
 class Languages:
-    """Names and, for each n-gram hash, its probability in every language."""
+    """Names and, for each language, a row with the probability of every n-gram hash."""
 
     names: list[str]
     table: np.ndarray
@@ -63,29 +63,32 @@ class Languages:
         first = np.flatnonzero(np.append(True, text[1:] != text[:-1]))
         own, size = text[first], np.diff(np.append(first, len(text)))
         some[own] = True
-        likely, count = self.table[code], count.astype(np.float32)
+        # A row per language, so that every step runs over whole rows.
+        likely, count = np.take(self.table, code, axis=1), count.astype(np.float32)
         total = np.add.reduceat(count, first)
 
+        def mixed(now: np.ndarray) -> np.ndarray:
+            return [np.repeat(share, size) * p for share, p in zip(now, likely)]
+
         def refined(now: np.ndarray, steps: int) -> np.ndarray:
             for _ in range(steps):
-                part = likely * np.repeat(now, size, axis=0)
-                part *= (count / np.maximum(part.sum(1), 1e-30))[:, None]
-                now = np.add.reduceat(part, first) / total[:, None]
+                parts = mixed(now)
+                weight = count / np.maximum(sum(parts), 1e-30)
+                now = np.stack([np.add.reduceat(part * weight, first) for part in parts]) / total
             return now
 
-        now = refined(shares[own], STEPS)
-        order = np.argsort(-now, axis=1, kind="stable")
-        rank = np.argsort(order, axis=1, kind="stable")
+        now = refined(np.ascontiguousarray(shares[own].T), STEPS)
+        rank = np.argsort(np.argsort(-now, axis=0, kind="stable"), axis=0, kind="stable")
         best = np.full(len(own), -np.inf)
         chosen = now
         for n in range(1, len(self.names) + 1):
-            tried = np.where(rank < n, np.maximum(now, 1e-6), 0)
-            tried /= tried.sum(1, keepdims=True)
-            fit = np.add.reduceat(count * np.log(np.maximum((likely * np.repeat(tried, size, axis=0)).sum(1), 1e-30)), first)
-            fit -= PENALTY * (n - 1) * np.log2(total + 1)
-            chosen = np.where((fit > best)[:, None], tried, chosen)
+            tried = np.where(rank < n, np.maximum(now, 1e-6), 0).astype(np.float32)
+            tried /= tried.sum(0)
+            fit = np.add.reduceat(count * np.log(np.maximum(sum(mixed(tried)), 1e-30)), first)
+            fit = fit - PENALTY * (n - 1) * np.log2(total + 1)
+            chosen = np.where(fit > best, tried, chosen)
             best = np.maximum(fit, best)
-        shares[own] = refined(chosen, 3)
+        shares[own] = refined(chosen, 3).T
         return shares, some
 
 
@@ -94,7 +97,7 @@ def fit(labelled: DataFrame, rows: int = SAMPLE_ROWS) -> Languages:
     known = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull()).select("doc_id", "text", "lang")
     names = sorted(r["lang"] for r in known.select("lang").distinct().collect())
     if not names:
-        return Languages([], np.zeros((1 << BITS, 0), dtype=np.float32))
+        return Languages([], np.zeros((0, 1 << BITS), dtype=np.float32))
 
     def count(batches):
         for part in slices(batches):
@@ -108,7 +111,7 @@ def fit(labelled: DataFrame, rows: int = SAMPLE_ROWS) -> Languages:
     table = np.full(len(names) << BITS, 0.5)
     table[counts["key"].to_numpy()] += counts["n"].to_numpy()
     table = table.reshape(len(names), -1)
-    return Languages(names, np.ascontiguousarray((table / table.sum(1, keepdims=True)).T, dtype=np.float32))
+    return Languages(names, (table / table.sum(1, keepdims=True)).astype(np.float32))
 
 
 def identify(docs: DataFrame, model: Languages) -> DataFrame:

@@ -29,7 +29,7 @@ NUMBERS = {
 }
 
 #: Bytes of a window, bytes that neighbouring windows share, and windows read at once.
-WINDOW, SHARED, AT_ONCE = 256, 32, 2048
+WINDOW, SHARED, AT_ONCE = 256, 32, 1024
 #: Rows whose texts training windows are cut from, and windows used, at most.
 SAMPLE_ROWS, SAMPLE_WINDOWS, TRAIN_WINDOW = 4000, 6000, 64
 

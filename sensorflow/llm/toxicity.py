@@ -11,6 +11,7 @@ number of words, and a logistic curve turns that density into a score.
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 from dataclasses import dataclass
 
@@ -23,20 +24,26 @@ from pyspark.sql import functions as F
 from .texts import labelled, slices
 
 #: Cyrillic and Greek letters that look like Latin ones, and what digits and signs stand for.
-LOOKALIKES = str.maketrans("аеорсухіјѕԁոգաαορντικ" + "013457@$", "aeopcyxijsdngwaopvtik" + "oieastas")
-SEPARATORS = str.maketrans({c: " " for c in "\t\n\r\x0b\x0c!\"#%&'()*+,-./:;<=>?[\\]^_`{|}~"})
+LETTERS = "аеорсухіјѕԁոգաαορντικ"
+LOOKALIKES = str.maketrans(LETTERS, "aeopcyxijsdngwaopvtik")
+ANY_LOOKALIKE = re.compile(f"[{LETTERS}]")
+SIGNS = b"!\"#%&'()*+,-./:;<=>?[\\]^_`{|}~"
+WRITTEN = bytes.maketrans(b"013457@$" + SIGNS, b"oieastas" + b" " * len(SIGNS))
 
 #: Harmless phrases around words that are insults elsewhere.
 EXCEPTIONS = ("trash can", "trash bag", "class clown", "clown fish", "sore loser", "pond scum", "soap scum")
 
 #: Labelled rows of each class that the lexicon is learned from, at most.
-SAMPLE_ROWS = 8000
-BEGINNINGS = (4, 5, 6, 7, 8)
+SAMPLE_ROWS = 4000
+BEGINNINGS = (5, 6, 7)
 
 
 def folded(text: str) -> str:
     """The words of a text, folded, between single blanks and with a blank at both ends."""
-    return f" {' '.join(text.lower().translate(SEPARATORS).translate(LOOKALIKES).split())} "
+    text = text.lower().encode().translate(WRITTEN).decode()
+    if ANY_LOOKALIKE.search(text):
+        text = text.translate(LOOKALIKES)
+    return f" {' '.join(text.split())} "
 
 
 @dataclass
