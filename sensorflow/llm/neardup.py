@@ -3,15 +3,15 @@
 Each text becomes the set of its word runs. One hash function deals the set over ``BINS`` bins and
 keeps each bin's smallest value; an empty bin borrows from the first filled one in its own random
 order (optimal densification). Bands of bins name the buckets in which similar sets meet. Within a
-bucket every set is linked to a hub instead of to every other set. All links are confirmed on the
-full sets, and rounds with other hubs follow for sets that share a bucket but no group yet.
+bucket every set is linked to two hubs instead of to every other set. All links are confirmed on the
+full sets, and a second round follows for sets that share a bucket but no group yet.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .components import components
@@ -62,26 +62,27 @@ def sketches(docs: DataFrame, width: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(of, "doc_id long, n_shingles long, set_key string, bands array<long>")
 
 
-def _sets(docs: DataFrame, width: int) -> DataFrame:
+def _sets(docs: DataFrame, needed: DataFrame, width: int) -> DataFrame:
+    """``id`` and the set ``items`` of the documents in ``needed (id)``.
+
+    Items are cut to 32 bits, which halves what moves: two sets of a thousand items then share one by
+    chance in about four thousand cases.
+    """
+
     def of(batches):
         for part in slices(batches):
-            values = [v.view(np.int64) for v in shingles(part.column("text"), width)]
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(values, pa.list_(pa.int64()))], ["id", "items"])
+            values = [np.unique(v.astype(np.uint32)).view(np.int32) for v in shingles(part.column("text"), width)]
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(values, pa.list_(pa.int32()))], ["id", "items"])
 
-    return docs.select("doc_id", "text").mapInArrow(of, "id long, items array<long>")
+    own = docs.select("doc_id", "text").join(needed, F.col("doc_id") == F.col("id"), "left_semi")
+    return own.mapInArrow(of, "id long, items array<int>").dropDuplicates(["id"])
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``(u, v)`` whose full sets are at least ``percent`` % alike."""
-    needed = pairs.select(F.col("u").alias("_id")).union(pairs.select("v")).distinct()
-    sets = _sets(docs.join(needed, F.col("doc_id") == F.col("_id"), "left_semi"), width).dropDuplicates(["id"])
     both = pairs.join(sets.select(F.col("id").alias("u"), F.col("items").alias("_a")), "u").join(sets.select(F.col("id").alias("v"), F.col("items").alias("_b")), "v")
-    same = F.size(F.array_intersect("_a", "_b"))
-    return both.withColumn("_same", same).where(100 * F.col("_same") >= percent * (F.size("_a") + F.size("_b") - F.col("_same"))).select("u", "v")
-
-
-def _similar_size(percent: int, a: str = "_n", b: str = "_m"):
-    return F.least(a, b) * 100 >= F.greatest(a, b) * percent
+    both = both.withColumn("_same", F.size(F.array_intersect("_a", "_b")))
+    return both.where(100 * F.col("_same") >= percent * (F.size("_a") + F.size("_b") - F.col("_same"))).select("u", "v")
 
 
 def groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -94,50 +95,50 @@ def groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """
     known = sketches(docs, width).checkpoint()
     # Equal sets are one node, named by the smallest id.
-    nodes = known.where("set_key is not null and doc_id is not null").groupBy("set_key").agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands")).checkpoint()
-    members = nodes.select("id", "n", F.posexplode("bands").alias("band", "key"))
-    hubs = members.groupBy("band", "key").agg(F.count(F.lit(1)).alias("size"), F.min(F.struct("id", "n")).alias("low"), F.min(F.struct(F.xxhash64("id", "band").alias("h"), "id", "n")).alias("any")).where("size > 1")
+    nodes = known.where("set_key is not null and doc_id is not null").groupBy("set_key").agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"))
+    members = nodes.select("id", F.explode("bands").alias("key"))
+    hubs = members.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count(F.lit(1)).alias("size")).where("low < high")
     # What stands alone in all its buckets drops out here.
-    met = members.join(hubs, ["band", "key"]).select("band", "key", "id", "n", "size", F.col("low.id").alias("low"), F.col("low.n").alias("low_n"), F.col("any.id").alias("any"), F.col("any.n").alias("any_n")).checkpoint()
-    links = None
-    label = None
-    for hub in ("low", "any"):
-        pairs = met.where((F.col("id") != F.col(hub)) & _similar_size(percent, "n", f"{hub}_n")).select(F.greatest("id", hub).alias("u"), F.least("id", hub).alias("v")).distinct()
-        if label is not None:
-            pairs = _apart(pairs, label)
-        found = _confirmed(pairs.checkpoint(), docs, width, percent)
-        links = (found if links is None else links.unionByName(found)).checkpoint()
-        label = components(links).checkpoint()
-    found = _confirmed(_rest(met, nodes, label, percent).checkpoint(), docs, width, percent).checkpoint()
-    if not found.isEmpty():
-        label = components(links.unionByName(found)).checkpoint()
-    whole = nodes.join(label, F.col("id") == F.col("node"), "left").select(F.col("set_key").alias("_key"), F.coalesce("component", "id").alias("_component"))
-    out = known.join(whole, F.col("set_key") == F.col("_key"), "left")
+    met = members.join(hubs, "key").checkpoint()
+    sizes = known.select(F.col("doc_id").alias("id"), "n_shingles").join(met.select("id").distinct(), "id", "left_semi").groupBy("id").agg(F.max("n_shingles").alias("n")).checkpoint()
+    sets = _sets(docs, sizes.select("id"), width).checkpoint()
+    stars = met.select("id", F.explode(F.array("low", "high")).alias("hub")).where("id != hub")
+    pairs = stars.select(F.greatest("id", "hub").alias("u"), F.least("id", "hub").alias("v")).distinct()
+    links = _confirmed(_similar_size(pairs, sizes, percent), sets, percent).checkpoint()
+    label = components(links).checkpoint()
+    more = _rest(met, known, label)
+    if not more.isEmpty():
+        found = _confirmed(_similar_size(more, sizes, percent), sets, percent).checkpoint()
+        if not found.isEmpty():
+            label = components(links.unionByName(found)).checkpoint()
+    whole = known.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("id")).join(label, F.col("id") == F.col("node"), "left")
+    whole = whole.select(F.col("set_key").alias("_key"), F.coalesce("component", "id").alias("_component"))
+    out = known.select("doc_id", "n_shingles", "set_key").join(whole, F.col("set_key") == F.col("_key"), "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("_component", "doc_id"))
     return out.select("doc_id", "n_shingles", component.alias("component_id")).withColumn("kept", F.coalesce(F.col("component_id") == F.col("doc_id"), F.lit(True)))
 
 
-def _labelled(df: DataFrame, column: str, label: DataFrame, name: str) -> DataFrame:
-    own = label.select(F.col("node").alias("_node"), F.col("component").alias("_c"))
-    return df.join(own, F.col(column) == F.col("_node"), "left").withColumn(name, F.coalesce("_c", column)).drop("_node", "_c")
-
-
-def _apart(pairs: DataFrame, label: DataFrame) -> DataFrame:
-    """The pairs whose ends are not yet in one group."""
-    return _labelled(_labelled(pairs, "u", label, "_cu"), "v", label, "_cv").where("_cu != _cv").select("u", "v")
+def _similar_size(pairs: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
+    """Without the pairs whose sets differ too much in size to be alike."""
+    own = lambda end, n: sizes.select(F.col("id").alias(end), F.col("n").alias(n))
+    both = pairs.join(own("u", "_n"), "u").join(own("v", "_m"), "v")
+    return both.where(F.least("_n", "_m") * 100 >= F.greatest("_n", "_m") * percent).select("u", "v")
 
 
-def _rest(met: DataFrame, nodes: DataFrame, label: DataFrame, percent: int) -> DataFrame:
-    """All pairs that share a bucket but no group, after large buckets are divided by a second band.
+def _rest(met: DataFrame, known: DataFrame, label: DataFrame) -> DataFrame:
+    """All pairs that share a bucket but no group yet, after large buckets are divided by a second band.
 
     Sets that are truly alike share many bands, so they meet again in some part of the bucket; sets
     that met by chance part.
     """
-    mixed = _labelled(met.select("band", "key", "id", "n", "size"), "id", label, "c")
-    some = mixed.groupBy("band", "key").agg(F.min("c").alias("_low"), F.max("c").alias("_high")).where("_low != _high").select("band", "key")
-    mixed = mixed.join(some, ["band", "key"])
-    small = mixed.where(F.col("size") <= SMALL).select("key", F.lit(0).cast("long").alias("key2"), "id", "n", "c")
-    large = mixed.where(F.col("size") > SMALL).join(nodes.select("id", "bands"), "id").select("key", "id", "n", "c", "band", F.posexplode("bands").alias("_b", "key2")).where("_b > band").select("key", "key2", "id", "n", "c")
+    own = label.select(F.col("node").alias("id"), "component")
+    mixed = met.join(own, "id", "left").select("key", "id", "size", F.coalesce("component", "id").alias("c"))
+    some = mixed.groupBy("key").agg(F.min("c").alias("_low"), F.max("c").alias("_high")).where("_low < _high").select("key")
+    # Pairs of two are settled: the one was the other's hub.
+    mixed = mixed.where("size > 2").join(some, "key").checkpoint()
+    small = mixed.where(F.col("size") <= SMALL).select("key", F.lit(0).cast("long").alias("key2"), "id", "c")
+    bands = known.select(F.col("doc_id").alias("id"), "bands")
+    large = mixed.where(F.col("size") > SMALL).join(bands, "id").select("key", "id", "c", F.explode("bands").alias("key2")).where("key2 > key").select("key", "key2", "id", "c")
     parts = small.unionByName(large)
-    a, b = parts.select("key", "key2", F.col("id").alias("u"), F.col("n").alias("_n"), F.col("c").alias("_cu")), parts.select("key", "key2", F.col("id").alias("v"), F.col("n").alias("_m"), F.col("c").alias("_cv"))
-    return a.join(b, ["key", "key2"]).where((F.col("u") > F.col("v")) & (F.col("_cu") != F.col("_cv")) & _similar_size(percent)).select("u", "v").distinct()
+    a, b = parts.select("key", "key2", F.col("id").alias("u"), F.col("c").alias("_cu")), parts.select("key", "key2", F.col("id").alias("v"), F.col("c").alias("_cv"))
+    return a.join(b, ["key", "key2"]).where((F.col("u") > F.col("v")) & (F.col("_cu") != F.col("_cv"))).select("u", "v").distinct().checkpoint()
