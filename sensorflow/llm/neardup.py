@@ -3,8 +3,8 @@
 Each text becomes the set of its word runs. One hash function deals the set over ``BINS`` bins and
 keeps each bin's smallest value; an empty bin borrows from the first filled one in its own random
 order (optimal densification). Bands of bins name the buckets in which similar sets meet. Within a
-bucket every set is linked to two hubs instead of to every other set. All links are confirmed on the
-full sets, and a second round follows for sets that share a bucket but no group yet.
+bucket every set is linked to a hub instead of to every other set. All links are confirmed on the full
+sets, and rounds with other hubs follow for sets that share a bucket but no group yet.
 """
 
 from __future__ import annotations
@@ -20,9 +20,9 @@ from .texts import mix, shingles, slices
 #: A pair at similarity 0.8 misses all 50 bands of 5 bins with a chance of about 2e-9.
 BANDS, ROWS = 50, 5
 BINS = BANDS * ROWS
-#: Buckets up to this size are compared pair by pair in the last round; larger ones are first
-#: divided by further bands.
-SMALL = 12
+#: Rounds of comparisons: in each, one bucket of so many takes part. The first ones join most sets, so
+#: that few pairs are left when all buckets do.
+ROUNDS = (4, 2, 1, 1)
 PLACES = np.random.default_rng(7).random((BINS, BINS), dtype=np.float32)
 
 
@@ -97,20 +97,21 @@ def groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     # Equal sets are one node, named by the smallest id.
     nodes = known.where("set_key is not null and doc_id is not null").groupBy("set_key").agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"))
     members = nodes.select("id", F.explode("bands").alias("key"))
-    hubs = members.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count(F.lit(1)).alias("size")).where("low < high")
+    shared = members.groupBy("key").agg(F.min("id").alias("_low"), F.max("id").alias("_high")).where("_low < _high").select("key")
     # What stands alone in all its buckets drops out here.
-    met = members.join(hubs, "key").checkpoint()
+    met = members.join(shared, "key").checkpoint()
     sizes = known.select(F.col("doc_id").alias("id"), "n_shingles").join(met.select("id").distinct(), "id", "left_semi").groupBy("id").agg(F.max("n_shingles").alias("n")).checkpoint()
     sets = _sets(docs, sizes.select("id"), width).checkpoint()
-    stars = met.select("id", F.explode(F.array("low", "high")).alias("hub")).where("id != hub")
-    pairs = stars.select(F.greatest("id", "hub").alias("u"), F.least("id", "hub").alias("v")).distinct()
-    links = _confirmed(_similar_size(pairs, sizes, percent), sets, percent).checkpoint()
-    label = components(links).checkpoint()
-    more = _rest(met, known, label)
-    if not more.isEmpty():
-        found = _confirmed(_similar_size(more, sizes, percent), sets, percent).checkpoint()
-        if not found.isEmpty():
-            label = components(links.unionByName(found)).checkpoint()
+    links, label = None, None
+    for step, part in enumerate(ROUNDS):
+        pairs = _similar_size(_stars(met.where(F.pmod("key", F.lit(part)) == 0), label, step), sizes, percent).checkpoint()
+        if pairs.isEmpty():
+            continue
+        found = _confirmed(pairs, sets, percent)
+        links = (found if links is None else links.unionByName(found)).checkpoint()
+        label = components(links).checkpoint()
+    if label is None:
+        label = known.select(F.col("doc_id").alias("node"), F.col("doc_id").alias("component")).limit(0)
     whole = known.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("id")).join(label, F.col("id") == F.col("node"), "left")
     whole = whole.select(F.col("set_key").alias("_key"), F.coalesce("component", "id").alias("_component"))
     out = known.select("doc_id", "n_shingles", "set_key").join(whole, F.col("set_key") == F.col("_key"), "left")
@@ -125,20 +126,18 @@ def _similar_size(pairs: DataFrame, sizes: DataFrame, percent: int) -> DataFrame
     return both.where(F.least("_n", "_m") * 100 >= F.greatest("_n", "_m") * percent).select("u", "v")
 
 
-def _rest(met: DataFrame, known: DataFrame, label: DataFrame) -> DataFrame:
-    """All pairs that share a bucket but no group yet, after large buckets are divided by a second band.
+def _stars(met: DataFrame, label: DataFrame | None, step: int) -> DataFrame:
+    """Pairs of each bucket's hub and those of its sets that are not yet in the hub's group.
 
-    Sets that are truly alike share many bands, so they meet again in some part of the bucket; sets
-    that met by chance part.
+    The first hub is the bucket's smallest id, which is often the same in many buckets; later ones are
+    drawn anew for every bucket, so that two sets which share buckets get to meet.
     """
-    own = label.select(F.col("node").alias("id"), "component")
-    mixed = met.join(own, "id", "left").select("key", "id", "size", F.coalesce("component", "id").alias("c"))
-    some = mixed.groupBy("key").agg(F.min("c").alias("_low"), F.max("c").alias("_high")).where("_low < _high").select("key")
-    # Pairs of two are settled: the one was the other's hub.
-    mixed = mixed.where("size > 2").join(some, "key").checkpoint()
-    small = mixed.where(F.col("size") <= SMALL).select("key", F.lit(0).cast("long").alias("key2"), "id", "c")
-    bands = known.select(F.col("doc_id").alias("id"), "bands")
-    large = mixed.where(F.col("size") > SMALL).join(bands, "id").select("key", "id", "c", F.explode("bands").alias("key2")).where("key2 > key").select("key", "key2", "id", "c")
-    parts = small.unionByName(large)
-    a, b = parts.select("key", "key2", F.col("id").alias("u"), F.col("c").alias("_cu")), parts.select("key", "key2", F.col("id").alias("v"), F.col("c").alias("_cv"))
-    return a.join(b, ["key", "key2"]).where((F.col("u") > F.col("v")) & (F.col("_cu") != F.col("_cv"))).select("u", "v").distinct().checkpoint()
+    if label is None:
+        met = met.withColumn("c", F.col("id"))
+    else:
+        own = label.select(F.col("node").alias("id"), "component")
+        met = met.join(own, "id", "left").select("key", "id", F.coalesce("component", "id").alias("c"))
+    draw = F.xxhash64("id", "key", F.lit(step)) if step else F.col("id")
+    hubs = met.groupBy("key").agg(F.min("c").alias("_low"), F.max("c").alias("_high"), F.min(F.struct(draw.alias("draw"), F.col("id").alias("hub"), F.col("c").alias("hub_c"))).alias("h"))
+    pairs = met.join(hubs.where("_low < _high").select("key", "h.hub", "h.hub_c"), "key").where("c != hub_c")
+    return pairs.select(F.greatest("id", "hub").alias("u"), F.least("id", "hub").alias("v")).distinct()
