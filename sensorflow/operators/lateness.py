@@ -25,9 +25,13 @@ ON_TIME, LATE_UPDATE, TOO_LATE = "on_time", "late_update", "too_late"
 
 
 def window_end(ts: Column | str, size: int) -> Column:
-    """End of the epoch-aligned window ``[s, s + size)`` holding ``ts`` (seconds)."""
-    c = F.col(ts) if isinstance(ts, str) else ts
-    return c - F.pmod(c, F.lit(size)) + F.lit(size)
+    """End of the epoch-aligned window ``[s, s + size)`` holding ``ts`` (seconds).
+
+    At the ends of the bigint range, where there is no such number, the nearest one.
+    """
+    c = (F.col(ts) if isinstance(ts, str) else ts).cast("bigint")
+    start = F.coalesce(F.try_subtract(c, F.pmod(c, F.lit(size))), F.lit(-(1 << 63)))
+    return F.when(c.isNotNull(), F.coalesce(F.try_add(start, F.lit(size)), F.lit((1 << 63) - 1)))
 
 
 def with_rowtime(df: DataFrame, ts: str = "ts", name: str = "rt") -> DataFrame:
@@ -54,7 +58,7 @@ def with_watermark_before(
     """Add ``wm``: the largest ``ts`` among rows of lower ``order``, minus ``delay`` (null for the first)."""
     plan = _plan(df, order, plan, rows_per_bucket)
     out = running(add_bucket(df, order, plan), [], [order], [("_maxts", "max", F.col(ts), False)], plan)
-    return out.withColumn(name, F.col("_maxts") - F.lit(delay)).drop("_maxts", BUCKET)
+    return out.withColumn(name, F.when(F.col("_maxts").isNotNull(), F.coalesce(F.try_subtract("_maxts", F.lit(delay)), F.lit(-(1 << 63))))).drop("_maxts", BUCKET)
 
 
 def late_status(
@@ -67,7 +71,7 @@ def late_status(
     wm = F.col("wm")
     status = (
         F.when(wm.isNull() | (wm < F.col("window_end")), F.lit(ON_TIME))
-        .when(wm < F.col("window_end") + F.lit(lateness), F.lit(LATE_UPDATE))
+        .when(F.coalesce(wm < F.try_add("window_end", F.lit(lateness)), F.lit(True)), F.lit(LATE_UPDATE))
         .otherwise(F.lit(TOO_LATE))
     )
     return w.withColumn("window_end", end).withColumn("status", status)
@@ -88,7 +92,7 @@ def first_reaching(df: DataFrame, thresholds: DataFrame, order: str = "seq", ts:
     """
     per_ts = df.groupBy(F.col(ts).alias("v")).agg(F.min(order).alias("s")).withColumn("_q", F.lit(1))
     qs = thresholds.select(F.col("q").alias("v")).distinct().select("v", F.lit(None).cast("bigint").alias("s"), F.lit(2).alias("_q"))
-    both = per_ts.unionByName(qs).withColumn("_nv", -F.col("v"))
+    both = per_ts.unionByName(qs).withColumn("_nv", F.bitwise_not("v"))
     plan = global_plan(both, "_nv", rows_per_bucket)
     out = running(add_bucket(both, "_nv", plan), [], ["_nv", "_q"], [("_first", "min", F.col("s"))], plan)
     return out.where(F.col("_q") == 2).select(F.col("v").alias("q"), F.col("_first").alias("first_seq"))
@@ -128,9 +132,11 @@ def _firings(s: DataFrame, delay: int, key: str, order: str, ts: str, temp: str,
     best = F.struct(F.col(temp).alias("t"), F.col(order).alias("o"), F.col(ts).alias("ts"))
     on_time = s.where(F.col("status") == ON_TIME)
     regular = on_time.groupBy(key, "window_end").agg(F.min(best).alias("_m"))
-    ends = regular.select((F.col("window_end") + F.lit(delay)).alias("q"))
+    # Null where no time can reach it: such a window fires at the end of input.
+    reached = F.try_add("window_end", F.lit(delay))
+    ends = regular.select(reached.alias("q")).where(F.col("q").isNotNull())
     triggers = first_reaching(s, ends, order, ts, rows_per_bucket)
-    regular = regular.withColumn("q", F.col("window_end") + F.lit(delay)).join(triggers, on="q", how="left").select(
+    regular = regular.withColumn("q", reached).join(triggers, on="q", how="left").select(
         F.col("first_seq").alias("trigger_seq"), key, "window_end",
         F.col("_m.o").alias(order), F.col("_m.ts").alias(ts), F.col("_m.t").alias(temp),
     )

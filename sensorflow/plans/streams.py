@@ -43,20 +43,11 @@ def micro_batch_late_windows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def topic_text_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Records of topic ``testsensor`` as text, consumed as a checkpointed stream.
-
-    Copies landed twice are removed with a watermark-free deduplication on the record
-    coordinates, whose state remembers every record seen.
-    """
+    """Records of topic ``testsensor`` as text, consumed as a checkpointed stream, copies removed."""
     work = work_dir(spark, "topic_text")
     stream = table_stream(spark, base_dir, "topic_records", TOPIC_SCHEMA)
-    text = stream.where(F.col("topic") == "testsensor").dropDuplicates(["partition", "offset"]).select(
-        "partition", "offset", F.col("value").cast("string").alias("value")
-    )
-    q = (text.writeStream.format("parquet").option("path", f"{work}/out").option("checkpointLocation", f"{work}/checkpoint")
-         .outputMode("append").trigger(availableNow=True).start())
-    jobs.wait_until_done(q)
-    return spark.read.parquet(f"{work}/out")
+    jobs.run_available(jobs.start_topic_text, stream, f"{work}/out", f"{work}/checkpoint")
+    return spark.read.parquet(f"{work}/out").select("partition", "offset", "value")
 
 
 def word_count_running_stream(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -23,7 +23,8 @@ REASON_TEMP = "bad_temp"
 
 def floor_div(col: Column, divisor: int) -> Column:
     """Integer division rounding toward minus infinity, exact for any bigint."""
-    return ((col - F.pmod(col, F.lit(divisor))) / F.lit(divisor)).cast("bigint")
+    below = (col < 0) & (F.pmod(col, F.lit(divisor)) != 0)
+    return F.call_function("div", col, F.lit(divisor)) - below.cast("bigint")
 
 
 def parse_lines(

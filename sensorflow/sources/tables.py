@@ -10,12 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorflow.session import configure
+
 READING_COLUMNS = ("seq", "id", "ts", "temp", "arrived")
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """The stored table ``name`` below ``base_dir``."""
-    return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+    return configure(spark).read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
 def readings(spark: SparkSession, base_dir: str, columns=READING_COLUMNS) -> DataFrame:

@@ -183,29 +183,62 @@ def latest_snapshot(spark: SparkSession, table_dir: str) -> DataFrame | None:
     return _latest_snapshot(spark, table_dir, before=1 << 62)
 
 
+COORDINATES = ["topic", "partition", "offset"]
+
+
+def _first_deliveries(batch: DataFrame, batch_id: int, accepted_dir: str) -> DataFrame:
+    """The records of a micro-batch that no earlier one accepted, each once.
+
+    ``accepted_dir`` has the coordinates of accepted records by batch. Only the batch's own range of
+    offsets is read from it, so a redelivery is recognised however late it comes.
+    """
+    fresh = batch.dropDuplicates(COORDINATES)
+    low, high = batch.agg(F.min("offset"), F.max("offset")).first()
+    if low is None or _latest_snapshot(batch.sparkSession, accepted_dir, before=batch_id) is None:
+        return fresh
+    seen = batch.sparkSession.read.parquet(accepted_dir).where((F.col("batch_id") < batch_id) & F.col("offset").between(low, high))
+    return fresh.join(seen.select(*COORDINATES), COORDINATES, "left_anti")
+
+
+def start_topic_text(records: DataFrame, out_dir: str, checkpoint: str, topic_name: str = "testsensor",
+                     trigger=None, name=None) -> StreamingQuery:
+    """Forward a topic's records as text, each once, continuously; a replayed batch rewrites its own output."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        own = _first_deliveries(batch.where(F.col("topic") == topic_name), batch_id, out_dir)
+        text = own.select(*COORDINATES, F.col("value").cast("string").alias("value"))
+        text.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+
+    return _start(records, checkpoint, write, "append", trigger or {"availableNow": True}, name)
+
+
 def start_topic_counts(records: DataFrame, out_dir: str, checkpoint: str, topic_name: str = "sensor",
-                       redelivery_window: str = "10 minutes", trigger=None, name=None) -> StreamingQuery:
+                       trigger=None, name=None) -> StreamingQuery:
     """Count parsed CSV readings per sensor from a topic, each record once, continuously.
 
-    A record delivered again carries the same coordinates and production time; duplicates are
-    dropped within ``redelivery_window`` of the record time, which bounds the deduplication
-    state instead of remembering every record forever. Each batch writes the per-sensor documents
-    ``(id, count)`` it changed, keyed by id, so a replayed batch rewrites the same documents.
+    Each batch first stores the coordinates of its new records, then the documents ``(id, count)`` it
+    changed, with the counts of earlier batches added. A replayed batch rewrites both.
     """
     from sensorflow.sources.topics import parse_csv_values
 
-    deduped = (records.where(F.col("topic") == topic_name)
-               .withWatermark("timestamp", redelivery_window)
-               .dropDuplicatesWithinWatermark(["topic", "partition", "offset"]))
-    parsed = parse_csv_values(deduped).where(F.col("reason").isNull())
-    counts = parsed.groupBy("id").agg(F.count(F.lit(1)).alias("count"))
-    return _start(counts, checkpoint, _per_batch_writer(out_dir), "update", trigger or {"availableNow": True}, name)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        own = _first_deliveries(batch.where(F.col("topic") == topic_name), batch_id, f"{out_dir}/accepted")
+        own.select(*COORDINATES, "value").write.mode("overwrite").parquet(f"{out_dir}/accepted/batch_id={batch_id}")
+        own = spark.read.parquet(f"{out_dir}/accepted/batch_id={batch_id}")
+        counts = parse_csv_values(own).where(F.col("reason").isNull()).groupBy("id").agg(F.count(F.lit(1)).alias("count"))
+        if _latest_snapshot(spark, f"{out_dir}/documents", before=batch_id) is not None:
+            before = spark.read.parquet(f"{out_dir}/documents").where(F.col("batch_id") < batch_id)
+            before = before.groupBy("id").agg(F.max("count").alias("_before"))
+            counts = counts.join(before, "id", "left").select("id", (F.col("count") + F.coalesce("_before", F.lit(0))).alias("count"))
+        counts.write.mode("overwrite").parquet(f"{out_dir}/documents/batch_id={batch_id}")
+
+    return _start(records, checkpoint, write, "append", trigger or {"availableNow": True}, name)
 
 
 def final_documents(spark: SparkSession, out_dir: str) -> DataFrame:
     """The index content after all batches: per id, the document from its latest batch."""
     return (
-        spark.read.parquet(out_dir)
+        spark.read.parquet(f"{out_dir}/documents")
         .groupBy("id")
         .agg(F.max(F.struct("batch_id", "count")).alias("_m"))
         .select("id", F.col("_m.count").alias("count"))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sensorflow.session import configure
+
 READINGS_SCHEMA = "seq bigint, id string, ts bigint, temp double, arrived timestamp"
 LINES_SCHEMA = "line_id bigint, origin string, value string"
 WORD_LINES_SCHEMA = "line_id bigint, value string"
@@ -29,8 +31,12 @@ def landing_folder(
 
 
 def table_stream(spark: SparkSession, base_dir: str, name: str, schema: str) -> DataFrame:
-    """A stored table read as a stream from its start."""
-    return landing_folder(spark, base_dir, schema, name_glob=f"{name}.parquet")
+    """A stored table, a single file or a folder of files, read as a stream from its start.
+
+    Sets the session up first, since stateful processors need its state store.
+    """
+    # A source needs a folder or a pattern; this pattern matches the table alone.
+    return landing_folder(configure(spark), f"{base_dir.rstrip('/')}/{name}.parque[t]", schema)
 
 
 def kafka_topic(spark: SparkSession, bootstrap_servers: str, topic: str, starting_offsets: str = "latest") -> DataFrame:
