@@ -23,6 +23,8 @@ BINS = BANDS * ROWS
 #: Rounds of comparisons: in each, one bucket of so many takes part. The first ones join most sets, so
 #: that few pairs are left when all buckets do.
 ROUNDS = (4, 2, 1, 1)
+#: So many ids, 8 bytes each, may be sent to every task.
+SMALL = 1_000_000
 PLACES = np.random.default_rng(7).random((BINS, BINS), dtype=np.float32)
 
 
@@ -101,7 +103,9 @@ def groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     # What stands alone in all its buckets drops out here.
     met = members.join(shared, "key").checkpoint()
     sizes = known.select(F.col("doc_id").alias("id"), "n_shingles").join(met.select("id").distinct(), "id", "left_semi").groupBy("id").agg(F.max("n_shingles").alias("n")).checkpoint()
-    sets = _sets(docs, sizes.select("id"), width).checkpoint()
+    needed = sizes.select("id")
+    # The texts stay where they are if the ids of those to compare fit in every task.
+    sets = _sets(docs, F.broadcast(needed) if sizes.count() <= SMALL else needed, width).checkpoint()
     links, label = None, None
     for step, part in enumerate(ROUNDS):
         pairs = _similar_size(_stars(met.where(F.pmod("key", F.lit(part)) == 0), label, step), sizes, percent).checkpoint()
