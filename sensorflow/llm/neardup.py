@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .components import components
-from .texts import mix, shingles, slices
+from .texts import mix, runs, shingles, slices
 
 #: A pair at similarity 0.8 misses all 50 bands of 5 bins with a chance of about 2e-9.
 BANDS, ROWS = 50, 5
@@ -25,22 +25,33 @@ BINS = BANDS * ROWS
 ROUNDS = (4, 2, 1, 1)
 #: So many ids, 8 bytes each, may be sent to every task.
 SMALL = 1_000_000
-PLACES = np.random.default_rng(7).random((BINS, BINS), dtype=np.float32)
+#: For each bin, the order in which it asks the others when it is empty.
+ORDER = np.random.default_rng(7).random((BINS, BINS), dtype=np.float32).argsort(1)
 
 
-def signature(values: np.ndarray) -> np.ndarray:
-    """One-permutation MinHash of sorted distinct hashes, without empty bins."""
+def signatures(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """One-permutation MinHash, without empty bins, of each set: one row of ``BINS`` values.
+
+    ``values`` has the sorted distinct hashes of all sets, one set after the other, and ``counts`` their
+    sizes, none of them 0.
+    """
     bins = ((values >> np.uint64(32)) * np.uint64(BINS) >> np.uint64(32)).astype(np.int64)
-    first = np.flatnonzero(np.append(True, bins[1:] != bins[:-1]))
-    filled = bins[first]
-    out = np.zeros(BINS, dtype=np.uint64)
-    out[filled] = values[first]
-    if len(filled) < BINS:
-        empty = np.ones(BINS, dtype=bool)
-        empty[filled] = False
-        empty = np.flatnonzero(empty)
-        out[empty] = values[first[PLACES[np.ix_(empty, filled)].argmin(1)]]
-    return out
+    cells = np.repeat(np.arange(len(counts)) * BINS, counts) + bins
+    first = np.flatnonzero(np.append(True, cells[1:] != cells[:-1])[: len(cells)])
+    out = np.zeros(len(counts) * BINS, dtype=np.uint64)
+    filled = np.zeros(len(out), dtype=bool)
+    out[cells[first]] = values[first]
+    filled[cells[first]] = True
+    empty = np.flatnonzero(~filled)
+    for turn in range(BINS):
+        if not len(empty):
+            break
+        own = empty % BINS
+        asked = empty - own + ORDER[own, turn]
+        found = filled[asked]
+        out[empty[found]] = out[asked[found]]
+        empty = empty[~found]
+    return out.reshape(len(counts), BINS)
 
 
 def sketches(docs: DataFrame, width: int) -> DataFrame:
@@ -50,15 +61,17 @@ def sketches(docs: DataFrame, width: int) -> DataFrame:
 
     def of(batches):
         for part in slices(batches):
-            n, keys, bands = [], [], []
-            for values in shingles(part.column("text"), width):
-                n.append(len(values))
-                if len(values):
-                    keys.append(f"{int(mix(values).sum()):016x}{int(mix(values ^ salt[1]).sum()):016x}")
-                    bands.append(mix(mix(signature(values) ^ salt).reshape(BANDS, ROWS).sum(1)).view(np.int64))
-                else:
-                    keys.append(None)
-                    bands.append(None)
+            values, n = runs(part.column("text"), width)
+            some = n > 0
+            keys, bands = np.full(len(n), None, dtype=object), np.full(len(n), None, dtype=object)
+            if some.any():
+                starts = (np.cumsum(n) - n)[some]
+                halves = [np.add.reduceat(mix(values ^ s), starts).tolist() for s in salt[:2]]
+                keys[some] = [f"{a:016x}{b:016x}" for a, b in zip(*halves)]
+                drawn = mix(signatures(values, n[some]) ^ salt).reshape(-1, BANDS, ROWS).sum(2)
+                at = np.flatnonzero(some)
+                for i, row in zip(at.tolist(), mix(drawn).view(np.int64)):
+                    bands[i] = row
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(n, pa.int64()), pa.array(keys, pa.string()), pa.array(bands, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "set_key", "bands"])
 
     return docs.select("doc_id", "text").mapInArrow(of, "doc_id long, n_shingles long, set_key string, bands array<long>")

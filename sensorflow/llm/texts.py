@@ -21,6 +21,21 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
+#: What a byte counts in the hash of a word: nothing for white space, the same for both cases.
+LETTERS = np.where(SPACE, 0, LOWER.astype(np.uint64) + 1).astype(np.uint64)
+BASE = 0xD1342543DE82EF95
+BLOCK = 1 << 16
+
+
+def _powers(base: int, n: int) -> np.ndarray:
+    """The powers 0 to ``n`` - 1 of ``base``, modulo 2**64."""
+    out = np.full(n, base, dtype=np.uint64)
+    out[0] = 1
+    return np.multiply.accumulate(out)
+
+
+POWERS = _powers(BASE, BLOCK)
+INVERSE = _powers(pow(BASE, -1, 1 << 64), BLOCK)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -66,7 +81,6 @@ def words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     Words are what stands between ASCII white space, with A-Z lower-cased.
     """
     data, offsets = utf8(texts)
-    data = LOWER[data]
     inside = ~SPACE[data]
     first = inside.copy()
     first[1:] &= ~inside[:-1]
@@ -75,31 +89,50 @@ def words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     starts = np.flatnonzero(first)
     if not len(starts):
         return np.zeros(0, dtype=np.uint64), np.zeros(len(texts), dtype=np.int64)
-    lengths = np.diff(np.append(starts, len(data)))
-    data, inside = data[starts[0] :], inside[starts[0] :]
-    place = np.arange(len(data), dtype=np.int64) - np.repeat(starts - starts[0], lengths)
-    weights = mix(np.arange(int(lengths.max()), dtype=np.uint64)) | np.uint64(1)
-    value = np.where(inside, data.astype(np.uint64) + np.uint64(1), np.uint64(0)) * weights[place]
-    return mix(np.add.reduceat(value, starts - starts[0])), np.diff(np.searchsorted(starts, offsets))
+    # A polynomial in BASE over the whole run of texts; dividing by the power at its start gives a word
+    # the same value wherever it stands.
+    value = LETTERS[data]
+    steps = len(data) // BLOCK + 1
+    value *= np.multiply.outer(_powers(pow(BASE, BLOCK, 1 << 64), steps), POWERS).ravel()[: len(data)]
+    back = _powers(pow(BASE, -BLOCK, 1 << 64), steps)[starts // BLOCK] * INVERSE[starts % BLOCK]
+    return mix(np.add.reduceat(value, starts) * back), np.diff(np.searchsorted(starts, offsets))
 
 
-def shingles(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
-    """For each text the sorted distinct 64-bit hashes of its runs of ``width`` words.
+def runs(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The 64-bit hashes of all runs of ``width`` words, sorted and distinct within each text, one text
+    after the other, and how many each text has.
 
     A text with fewer words has its whole word sequence as the only run; one without words none.
     """
     hashes, counts = words(texts)
-    ends = np.cumsum(counts)
-    salted = [mix(hashes + np.uint64(j + 1) * GOLDEN) for j in range(width)]
-    full = sum((salted[j][j : len(hashes) - width + 1 + j] for j in range(width)), np.uint64(0)) if len(hashes) >= width else None
-    for end, n in zip(ends.tolist(), counts.tolist()):
-        if n >= width:
-            yield np.unique(mix(full[end - n : end - width + 1]))
-        elif n:
-            whole = np.array([sum(int(salted[j][end - n + j]) for j in range(n)) % (1 << 64)], dtype=np.uint64)
-            yield mix(whole + np.uint64(n))
-        else:
-            yield np.zeros(0, dtype=np.uint64)
+    starts = np.cumsum(counts) - counts
+    value = np.zeros(len(hashes), dtype=np.uint64)
+    short = (counts > 0) & (counts < width)
+    for j in range(width):
+        salted = mix(hashes + np.uint64(j + 1) * GOLDEN)
+        value[: max(len(hashes) - width + 1, 0)] += salted[j : j + max(len(hashes) - width + 1, 0)]
+        if j == 0:
+            whole = counts[short].astype(np.uint64)
+        longer = counts[short] > j
+        whole[longer] += salted[starts[short][longer] + j]
+    value[starts[short]] = whole
+    sizes = np.where(short, 1, np.maximum(counts - width + 1, 0))
+    ends = np.cumsum(sizes)
+    value = mix(value[np.arange(sizes.sum()) + np.repeat(starts - ends + sizes, sizes)])
+    for end, n in zip(ends.tolist(), sizes.tolist()):
+        value[end - n : end].sort()
+    new = np.ones(len(value), dtype=bool)
+    new[1:] = value[1:] != value[:-1]
+    new[(ends - sizes)[sizes > 0]] = True
+    upto = np.append(0, np.cumsum(new))
+    return value[new], upto[ends] - upto[ends - sizes]
+
+
+def shingles(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
+    """For each text its part of ``runs``."""
+    values, counts = runs(texts, width)
+    for end, n in zip(np.cumsum(counts).tolist(), counts.tolist()):
+        yield values[end - n : end]
 
 
 def fold(doc_id: str = "doc_id", folds: int = 5) -> Column:
