@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 
 def _star(edges: DataFrame, large: bool) -> DataFrame:
-    """Link the larger (or the smaller) neighbours of every node to its smallest neighbour."""
+    """Link the larger (or the smaller) neighbours of every node to its smallest neighbour.
+
+    Links may come more than once.
+    """
     if large:
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
     else:
@@ -18,7 +21,7 @@ def _star(edges: DataFrame, large: bool) -> DataFrame:
         linked = joined.where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v"))
     else:
         linked = joined.select(F.explode(F.array(F.struct(F.col("v").alias("u"), F.col("m").alias("v")), F.struct("u", F.col("m").alias("v")))).alias("e")).select("e.*")
-    return linked.where(F.col("u") != F.col("v")).distinct()
+    return linked.where(F.col("u") != F.col("v"))
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -30,7 +33,7 @@ def components(edges: DataFrame) -> DataFrame:
     edges = edges.where(F.col("u") != F.col("v")).select("u", "v").distinct().checkpoint()
     mark = None
     while True:
-        edges = _star(_star(edges, True), False).checkpoint()
+        edges = _star(_star(edges, True), False).distinct().checkpoint()
         now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if now == mark:
             break

@@ -119,14 +119,16 @@ def groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     needed = sizes.select("id")
     # The texts stay where they are if the ids of those to compare fit in every task.
     sets = _sets(docs, F.broadcast(needed) if sizes.count() <= SMALL else needed, width).checkpoint()
-    links, label = None, None
+    label = None
     for step, part in enumerate(ROUNDS):
         pairs = _similar_size(_stars(met.where(F.pmod("key", F.lit(part)) == 0), label, step), sizes, percent).checkpoint()
         if pairs.isEmpty():
             continue
         found = _confirmed(pairs, sets, percent)
-        links = (found if links is None else links.unionByName(found)).checkpoint()
-        label = components(links).checkpoint()
+        if label is not None:
+            # Earlier links count as their groups, which are stars already.
+            found = found.unionByName(label.select(F.col("node").alias("u"), F.col("component").alias("v")))
+        label = components(found).checkpoint()
     if label is None:
         label = known.select(F.col("doc_id").alias("node"), F.col("doc_id").alias("component")).limit(0)
     whole = known.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("id")).join(label, F.col("id") == F.col("node"), "left")
