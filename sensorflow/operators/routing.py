@@ -78,6 +78,14 @@ def merge_warnings(
     return h.unionByName(lo, allowMissingColumns=True).select("seq", "id", "temp", "msg")
 
 
+def warnings(tagged: DataFrame, temp: str = "temp", name: str = "tag") -> DataFrame:
+    """``merge_warnings`` of both substreams of one tagged stream, in one pass over it."""
+    high = F.col(name) == HIGH
+    return tagged.select(
+        "seq", "id", F.when(high, F.col(temp)).alias("temp"), F.when(high, HIGH_MESSAGE).otherwise(LOW_MESSAGE).alias("msg")
+    )
+
+
 def union_all(*dfs: DataFrame) -> DataFrame:
     """Bag union of same-shaped streams; duplicates stay."""
     out = dfs[0]

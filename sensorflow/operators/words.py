@@ -45,7 +45,11 @@ def running_word_count(
     Frequent words would put most tokens in one window partition, so the count is taken per
     (word, line range) and completed with the word's total from earlier line ranges.
     """
-    toks = tokens(lines, value, key)
+    return running_token_count(tokens(lines, value, key), key, plan, rows_per_bucket)
+
+
+def running_token_count(toks: DataFrame, key: str = "line_id", plan: BucketPlan | None = None, rows_per_bucket: int | None = None) -> DataFrame:
+    """``running_word_count`` of tokens ``(key, pos, word)``."""
     if plan is None:
         plan = plan_buckets(toks, key, rows_per_bucket) if rows_per_bucket else plan_buckets(toks, key)
     b = add_bucket(toks, key, plan)

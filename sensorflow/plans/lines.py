@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorflow.operators import aggregates, alerts, lateness, routing
-from sensorflow.sources.lines import csv_table, ingest_lines, parse_lines
+from sensorflow.session import work_dir
+from sensorflow.sources.lines import csv_table, ingest_lines, parse_lines, write_ingested
 from sensorflow.sources.tables import table
 
 
@@ -15,13 +16,10 @@ def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ingest_reading_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Typed readings ``(line_id, id, ts, temp)`` from every line that parses.
-
-    ``sensorflow.sources.lines.ingest_lines`` also returns the quarantine, and
-    ``write_ingested`` writes both from one pass.
-    """
-    good, _ = ingest_lines(_lines(spark, base_dir))
-    return good
+    """Write the readings and the quarantine of all lines, and return the readings
+    ``(line_id, id, ts, temp)``; ``ingest_quarantine`` gives the other lines."""
+    written = write_ingested(_lines(spark, base_dir), work_dir(spark, "ingested_lines"))
+    return written.where("outcome = 'reading'").select("line_id", "id", "ts", "temp")
 
 
 def ingest_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:

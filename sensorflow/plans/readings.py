@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorflow.operators import aggregates, alerts, changelog, partitioning, routing, state
-from sensorflow.sinks import payloads
+from sensorflow.session import work_dir
+from sensorflow.sinks import payloads, writers
 from sensorflow.sources.tables import readings, table, valid_readings
 
 
@@ -94,20 +95,21 @@ def high_low_split(spark: SparkSession, base_dir: str) -> DataFrame:
 def high_low_union(spark: SparkSession, base_dir: str) -> DataFrame:
     """The high and low substreams unioned back, duplicates kept."""
     tagged = routing.tag_high_low(_valid(spark, base_dir))
-    high = routing.select_tags(tagged, routing.HIGH).drop("tag")
-    low = routing.select_tags(tagged, routing.LOW).drop("tag")
-    return routing.union_all(high, low)
+    return routing.select_tags(tagged, routing.HIGH, routing.LOW).drop("tag")
 
 
 def high_low_warnings(spark: SparkSession, base_dir: str) -> DataFrame:
     """High and low substreams merged into one warning stream of two shapes."""
     tagged = routing.tag_high_low(_valid(spark, base_dir))
-    return routing.merge_warnings(routing.select_tags(tagged, routing.HIGH), routing.select_tags(tagged, routing.LOW))
+    return routing.warnings(tagged)
 
 
 def high_temp_side_output(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Valid readings routed to the main output (above 30) or the side output."""
-    return routing.route(_valid(spark, base_dir))
+    """Valid readings written to the main output (above 30) or the side output in one pass, and read back."""
+    routed = routing.route(_valid(spark, base_dir))
+    out = work_dir(spark, "high_temp")
+    routing.write_routes(routed, out)
+    return spark.read.schema(routed.schema).parquet(out).select(*routed.columns)
 
 
 def sensor6_readings(spark: SparkSession, base_dir: str, view: str = "readings") -> DataFrame:
@@ -125,13 +127,21 @@ def sensor6_filter(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sensor6_csv_append(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The insert-only rows ``(seq, id, temp)`` of sensor_6 that ``append_csv`` writes."""
-    return sensor6_filter(spark, base_dir)
+    """Append the rows ``(seq, id, temp)`` of sensor_6 to a CSV folder and read it back."""
+    rows = sensor6_filter(spark, base_dir)
+    out = work_dir(spark, "sensor6_csv")
+    writers.append_csv(rows, out)
+    return writers.read_csv(spark, out, rows.schema)
 
 
 def sensor_stats_csv_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Count and mean per sensor matched by position into the declared ``(id, count, temperature)``."""
-    return aggregates.count_avg(_valid(spark, base_dir)).select("id", "cnt", "avg_temp").toDF("id", "count", "temperature")
+    """Write count and mean per sensor, matched by position, as the CSV table ``(id, count, temperature)``
+    and read it back."""
+    stats = aggregates.count_avg(_valid(spark, base_dir)).select("id", "cnt", "avg_temp")
+    out = work_dir(spark, "sensor_stats_csv")
+    columns = ["id", "count", "temperature"]
+    writers.write_csv_snapshot(stats, out, columns)
+    return writers.read_csv(spark, out, stats.toDF(*columns).schema, header=True)
 
 
 def partition_by_sensor(spark: SparkSession, base_dir: str) -> DataFrame:

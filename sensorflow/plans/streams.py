@@ -1,7 +1,8 @@
 """Streaming jobs run over the stored tables.
 
 Each job reads a table as a stream from its start, runs to the end of the available input with
-an ``availableNow`` trigger, and keeps checkpoint and output in a fresh folder below the
+an ``availableNow`` trigger, and keeps checkpoint and output in the folder ``work``. Called again
+with the same folder, it goes on where it stopped; without one it starts in a fresh folder below the
 session's ``spark.checkpoint.dir``. The returned DataFrame reads back what the job committed.
 """
 
@@ -18,54 +19,54 @@ from sensorflow.streaming.sources import LINES_SCHEMA, READINGS_SCHEMA, TOPIC_SC
 from sensorflow.operators.words import tokens
 
 
-def restartable_sensor_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+def restartable_sensor_counts(spark: SparkSession, base_dir: str, work: str | None = None) -> DataFrame:
     """Readings per sensor from a checkpointed streaming count."""
-    work = work_dir(spark, "sensor_counts")
+    work = work or work_dir(spark, "sensor_counts")
     stream = table_stream(spark, base_dir, "readings", READINGS_SCHEMA)
     jobs.run_available(jobs.start_sensor_counts, stream, f"{work}/out", f"{work}/checkpoint")
     return jobs.final_counts(spark, f"{work}/out")
 
 
-def stream_ingest_reading_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_ingest_reading_lines(spark: SparkSession, base_dir: str, work: str | None = None) -> DataFrame:
     """Typed readings from a checkpointed streaming ingestion of the raw lines."""
-    work = work_dir(spark, "line_ingest")
+    work = work or work_dir(spark, "line_ingest")
     stream = table_stream(spark, base_dir, "reading_lines", LINES_SCHEMA)
     jobs.run_available(jobs.start_line_ingest, stream, f"{work}/out", f"{work}/checkpoint")
     return jobs.ingested_readings(spark, f"{work}/out")
 
 
-def micro_batch_late_windows(spark: SparkSession, base_dir: str) -> DataFrame:
+def micro_batch_late_windows(spark: SparkSession, base_dir: str, work: str | None = None) -> DataFrame:
     """``(batch_id, id, window_end, seq, ts, temp)``: coldest-reading window updates per micro-batch."""
-    work = work_dir(spark, "late_windows")
+    work = work or work_dir(spark, "late_windows")
     stream = table_stream(spark, base_dir, "readings", READINGS_SCHEMA)
     jobs.run_available(jobs.start_late_windows, stream, f"{work}/out", f"{work}/checkpoint")
     return spark.read.parquet(f"{work}/out").select("batch_id", "id", "window_end", "seq", "ts", "temp")
 
 
-def topic_text_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+def topic_text_stream(spark: SparkSession, base_dir: str, work: str | None = None) -> DataFrame:
     """Records of topic ``testsensor`` as text, consumed as a checkpointed stream, copies removed."""
-    work = work_dir(spark, "topic_text")
+    work = work or work_dir(spark, "topic_text")
     stream = table_stream(spark, base_dir, "topic_records", TOPIC_SCHEMA)
     jobs.run_available(jobs.start_topic_text, stream, f"{work}/out", f"{work}/checkpoint")
     return spark.read.parquet(f"{work}/out").select("partition", "offset", "value")
 
 
-def word_count_running_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+def word_count_running_stream(spark: SparkSession, base_dir: str, work: str | None = None) -> DataFrame:
     """Running word counts from a stream of lines, with per-word counts in checkpointed state."""
-    work = work_dir(spark, "running_words")
+    work = work or work_dir(spark, "running_words")
     lines = table_stream(spark, base_dir, "word_lines", WORD_LINES_SCHEMA)
     jobs.run_available(jobs.start_running_word_count, tokens(lines), f"{work}/out", f"{work}/checkpoint")
     return spark.read.parquet(f"{work}/out").select("line_id", "pos", "word", "cnt")
 
 
-def lines_jump_alerts_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+def lines_jump_alerts_upsert(spark: SparkSession, base_dir: str, work: str | None = None) -> DataFrame:
     """End to end over the raw lines: ingest with quarantine, jump alerts, and the table upsert.
 
     Three checkpointed queries share the line stream: the file-sink ingestion (readings and
     quarantine), per-sensor jump alerts in arrival order, and the keyed upsert of ``sensor_temp``.
-    Returns the alerts; ``lines_upserted_table`` reads the upserted table of the same run.
+    Returns the alerts; ``lines_upserted_table`` reads the upserted table from the same ``work``.
     """
-    work = work_dir(spark, "lines_pipeline")
+    work = work or work_dir(spark, "lines_pipeline")
     lines = table_stream(spark, base_dir, "reading_lines", LINES_SCHEMA)
     good = parse_lines(lines).where(F.col("reason").isNull()).select("line_id", "id", "ts", "temp")
     initial = table(spark, base_dir, "sensor_temp").select("id", "temp")
@@ -76,7 +77,6 @@ def lines_jump_alerts_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     ]
     for q in queries:
         jobs.wait_until_done(q)
-    spark.conf.set("sensorflow.last_lines_pipeline", work)
     return spark.read.parquet(f"{work}/alerts").select("line_id", "id", "prev_temp", "temp")
 
 
@@ -86,9 +86,9 @@ def lines_upserted_table(spark: SparkSession, work: str) -> DataFrame:
     return snap.select("id", "temp")
 
 
-def topic_counts_index_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+def topic_counts_index_upsert(spark: SparkSession, base_dir: str, work: str | None = None) -> DataFrame:
     """``(id, count)`` documents of the search index, from a checkpointed count over topic ``sensor``."""
-    work = work_dir(spark, "topic_counts")
+    work = work or work_dir(spark, "topic_counts")
     stream = table_stream(spark, base_dir, "topic_records", TOPIC_SCHEMA)
     jobs.run_available(jobs.start_topic_counts, stream, f"{work}/out", f"{work}/checkpoint")
     return jobs.final_documents(spark, f"{work}/out")

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from sensorflow.sinks.payloads import upserted_table
 
@@ -68,13 +69,26 @@ def publish_kafka(df: DataFrame, bootstrap_servers: str, topic: str, key_col: st
         .option("topic", topic).save())
 
 
+def upsert_statement(table: str, staging: str, key: str, value: str, mysql: bool = False) -> str:
+    """SQL that updates ``table`` from ``staging`` by key and inserts the keys it lacks.
+
+    MySQL has no ``MERGE``; there ``table`` needs a unique index on ``key``.
+    """
+    if mysql:
+        return (f"INSERT INTO {table} ({key}, {value}) SELECT {key}, {value} FROM {staging} "
+                f"ON DUPLICATE KEY UPDATE {value} = VALUES({value})")
+    return (f"MERGE INTO {table} t USING {staging} s ON t.{key} = s.{key} "
+            f"WHEN MATCHED THEN UPDATE SET {value} = s.{value} "
+            f"WHEN NOT MATCHED THEN INSERT ({key}, {value}) VALUES (s.{key}, s.{value})")
+
+
 def write_jdbc_upsert(latest: DataFrame, url: str, table: str, properties: dict, key: str = "id", value: str = "temp",
                       staging: str | None = None) -> None:
-    """Upsert ``(key, value)`` rows into a SQL table: stage them, then one ``MERGE``.
+    """Upsert ``(key, value)`` rows into a SQL table: stage them, then one ``upsert_statement``.
 
-    The staging table is written in parallel by Spark's JDBC writer; the ``MERGE`` updates rows
-    whose key matches and inserts the rest, so running it twice leaves the same table. The merge
-    statement runs through the JVM's JDBC driver manager on the Spark driver; no rows pass
+    The staging table is written in parallel by Spark's JDBC writer; the statement updates rows
+    whose key matches and inserts the rest, so running it twice leaves the same table. It
+    runs through the JVM's JDBC driver manager on the Spark driver; no rows pass
     through Python.
     """
     staging = staging or f"{table}_staging"
@@ -89,11 +103,7 @@ def write_jdbc_upsert(latest: DataFrame, url: str, table: str, properties: dict,
     conn = jvm.java.sql.DriverManager.getConnection(url, props)
     try:
         stmt = conn.createStatement()
-        stmt.executeUpdate(
-            f"MERGE INTO {table} t USING {staging} s ON t.{key} = s.{key} "
-            f"WHEN MATCHED THEN UPDATE SET {value} = s.{value} "
-            f"WHEN NOT MATCHED THEN INSERT ({key}, {value}) VALUES (s.{key}, s.{value})"
-        )
+        stmt.executeUpdate(upsert_statement(table, staging, key, value, mysql=url.startswith(("jdbc:mysql:", "jdbc:mariadb:"))))
         stmt.close()
     finally:
         conn.close()
@@ -110,9 +120,18 @@ def write_table_snapshot(current: DataFrame, latest: DataFrame, out_dir: str, ke
     return result
 
 
+#: Text comes back from CSV as it was: spaces, quotes, line ends and empty strings. Nulls are a backslash and N.
+CSV_TEXT = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"', "multiLine": True, "nullValue": "\\N"}
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType, header: bool = False) -> DataFrame:
+    """Read back what ``append_csv`` or, with a header, ``write_csv_snapshot`` wrote."""
+    return spark.read.options(**CSV_TEXT, header=header).schema(schema).csv(path)
+
+
 def append_csv(df: DataFrame, out_dir: str) -> None:
     """Append rows as headerless CSV files to ``out_dir`` (an insert-only result)."""
-    df.write.mode("append").option("header", "false").csv(out_dir)
+    df.write.mode("append").options(**CSV_TEXT, header=False).csv(out_dir)
 
 
 def write_csv_snapshot(df: DataFrame, out_dir: str, columns: list[str]) -> None:
@@ -122,23 +141,21 @@ def write_csv_snapshot(df: DataFrame, out_dir: str, columns: list[str]) -> None:
     """
     if len(columns) != len(df.columns):
         raise ValueError(f"table has {len(columns)} columns, result has {len(df.columns)}")
-    df.toDF(*columns).write.mode("overwrite").option("header", "true").csv(out_dir)
+    df.toDF(*columns).write.mode("overwrite").options(**CSV_TEXT, header=True).csv(out_dir)
 
 
-def console(df: DataFrame, label: str | None = None, rows: int = 20) -> None:
-    """Print rows to standard output, prefixed with ``label`` when given (a batch ``show``)."""
-    from pyspark.sql import functions as F
+def console(df: DataFrame, label: str | None = None) -> None:
+    """Print every row to standard output, after ``label`` when given.
 
-    out = df if label is None else df.select(F.lit(label).alias("label"), "*")
-    out.show(rows, truncate=False)
+    Rows come to the Spark driver one partition at a time.
+    """
+    for row in df.toLocalIterator():
+        print(*([] if label is None else [f"{label}>"]), *row)
 
 
 def console_stream(df: DataFrame, checkpoint: str, label: str | None = None, mode: str = "append"):
-    """Print a stream's micro-batches to the console, prefixed with ``label`` when given."""
-    from pyspark.sql import functions as F
-
-    out = df if label is None else df.select(F.lit(label).alias("label"), "*")
-    return out.writeStream.format("console").outputMode(mode).option("checkpointLocation", checkpoint).start()
+    """Print every row of a stream's micro-batches to standard output, as ``console`` does."""
+    return df.writeStream.foreachBatch(lambda batch, _: console(batch, label)).outputMode(mode).option("checkpointLocation", checkpoint).start()
 
 
 def insert_into(df: DataFrame, table_name: str, overwrite: bool = False) -> None:

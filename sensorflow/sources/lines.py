@@ -93,8 +93,8 @@ def ingest_lines(lines: DataFrame, key: str = "line_id", **kwargs) -> tuple[Data
     return good, bad
 
 
-def write_ingested(lines: DataFrame, out_dir: str, key: str = "line_id", **kwargs) -> None:
-    """Write readings and quarantine in one pass over the lines.
+def write_ingested(lines: DataFrame, out_dir: str, key: str = "line_id", **kwargs) -> DataFrame:
+    """Write readings and quarantine in one pass over the lines, and return what ``out_dir`` has then.
 
     Both outputs come from the same scan: every line is tagged with its outcome and the write is
     partitioned by that tag, giving ``outcome=reading`` and ``outcome=quarantine`` folders.
@@ -110,6 +110,7 @@ def write_ingested(lines: DataFrame, out_dir: str, key: str = "line_id", **kwarg
         F.when(F.col("reason").isNull(), F.lit("reading")).otherwise(F.lit("quarantine")).alias("outcome"),
     )
     tagged.write.mode("append").partitionBy("outcome").parquet(out_dir)
+    return lines.sparkSession.read.schema(tagged.schema).parquet(out_dir)
 
 
 def csv_table(lines: DataFrame, value: str = "value", key: str = "line_id") -> DataFrame:

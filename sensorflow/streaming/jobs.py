@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sensorflow.operators.alerts import jump_alerts
 from sensorflow.operators.lateness import window_end
+from sensorflow.operators.words import running_token_count
 from sensorflow.sources.lines import parse_lines
-from sensorflow.streaming.processors import JumpAlert, RisingAlert, RunningCount
+from sensorflow.streaming.processors import RisingAlert
 
 
 def wait_until_done(query: StreamingQuery, timeout_s: float = 600.0) -> None:
@@ -102,21 +104,48 @@ def start_late_windows(
 
 
 def start_running_word_count(tokens: DataFrame, out_dir: str, checkpoint: str, trigger=None, name=None) -> StreamingQuery:
-    """Running count per word over a token stream ``(line_id, pos, word)``, state per word."""
-    out = tokens.groupBy("word").transformWithStateInPandas(
-        RunningCount(order=["line_id", "pos"], out=["line_id", "pos", "word"]),
-        "line_id bigint, pos int, word string, cnt bigint", "append", "None",
-    )
-    return _start(out, checkpoint, _per_batch_writer(out_dir), "append", trigger or {"availableNow": True}, name)
+    """Running count per word over a token stream ``(line_id, pos, word)``.
+
+    A batch counts its own tokens and adds each word's total of earlier batches, which is kept beside
+    ``out_dir``. A replayed batch rewrites both.
+    """
+    totals_dir = f"{out_dir}-totals"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        counted = running_token_count(batch)
+        totals = batch.groupBy("word").agg(F.count(F.lit(1)).alias("total"))
+        before = _latest_snapshot(batch.sparkSession, totals_dir, before=batch_id)
+        if before is not None:
+            counted = counted.join(before, "word", "left").withColumn("cnt", F.col("cnt") + F.coalesce("total", F.lit(0)))
+            totals = before.unionByName(totals).groupBy("word").agg(F.sum("total").alias("total"))
+        counted.select("line_id", "pos", "word", "cnt").write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+        totals.write.mode("overwrite").parquet(f"{totals_dir}/batch_id={batch_id}")
+        batch.unpersist()
+
+    return _start(tokens, checkpoint, write, "append", trigger or {"availableNow": True}, name)
 
 
 def start_jump_alerts(readings: DataFrame, out_dir: str, checkpoint: str, order: str = "seq", threshold: float = 10.0,
                       trigger=None, name=None) -> StreamingQuery:
-    """Jump alerts per sensor over a reading stream, state per sensor."""
-    out = readings.groupBy("id").transformWithStateInPandas(
-        JumpAlert(threshold, order), f"{order} bigint, id string, prev_temp double, temp double", "append", "None"
-    )
-    return _start(out, checkpoint, _per_batch_writer(out_dir), "append", trigger or {"availableNow": True}, name)
+    """Jump alerts per sensor over a reading stream that delivers each sensor's readings in ``order``.
+
+    Each sensor's last reading is kept beside ``out_dir`` and goes before those of the next batch. A
+    replayed batch rewrites both.
+    """
+    last_dir = f"{out_dir}-last"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select(order, "id", "temp")
+        before = _latest_snapshot(batch.sparkSession, last_dir, before=batch_id)
+        rows = (rows if before is None else rows.unionByName(before)).persist()
+        # A sensor's carried reading comes first, so it raises no alert again.
+        jump_alerts(rows, threshold, order=order).write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+        last = rows.groupBy("id").agg(F.max(order).alias(order), F.max_by("temp", order).alias("temp"))
+        last.write.mode("overwrite").parquet(f"{last_dir}/batch_id={batch_id}")
+        rows.unpersist()
+
+    return _start(readings, checkpoint, write, "append", trigger or {"availableNow": True}, name)
 
 
 def start_latest_upsert(readings: DataFrame, table_dir: str, checkpoint: str, order: str = "seq",

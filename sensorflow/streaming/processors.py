@@ -27,62 +27,6 @@ def _rows(chunks: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame:
     return pd.concat(frames, ignore_index=True).sort_values(order, kind="stable").reset_index(drop=True)
 
 
-class RunningCount(StatefulProcessor):
-    """Emit every row with the number of rows its key has produced so far.
-
-    Output columns are the ``out`` columns of the input followed by ``cnt``. State is one count
-    per key.
-    """
-
-    def __init__(self, order: list[str], out: list[str]):
-        self.order = order
-        self.out = out
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.count = handle.getValueState("count", StructType([StructField("n", LongType())]))
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        df = _rows(rows, self.order)
-        if df.empty:
-            return
-        n = self.count.get()[0] if self.count.exists() else 0
-        res = df[self.out].copy()
-        res["cnt"] = range(n + 1, n + 1 + len(df))
-        self.count.update((n + len(df),))
-        yield res
-
-    def close(self) -> None:
-        pass
-
-
-class JumpAlert(StatefulProcessor):
-    """Emit ``(order, id, prev_temp, temp)`` when a key's consecutive temperatures differ by at
-    least ``threshold``. State is the key's last temperature."""
-
-    def __init__(self, threshold: float = 10.0, order: str = "seq"):
-        self.threshold = threshold
-        self.order = order
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.last = handle.getValueState("last", StructType([StructField("t", DoubleType())]))
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        df = _rows(rows, [self.order])
-        if df.empty:
-            return
-        prev = df["temp"].shift(1)
-        if self.last.exists():
-            prev.iloc[0] = self.last.get()[0]
-        hit = (df["temp"] - prev).abs() >= self.threshold
-        self.last.update((float(df["temp"].iloc[-1]),))
-        out = pd.DataFrame({self.order: df[self.order], "id": df["id"], "prev_temp": prev, "temp": df["temp"]})[hit]
-        if len(out):
-            yield out
-
-    def close(self) -> None:
-        pass
-
-
 def _timer_ms(deadline_us: int) -> int:
     """Timers tick in milliseconds: the first tick at or after a microsecond deadline."""
     return -(-deadline_us // 1000)

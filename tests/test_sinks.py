@@ -131,3 +131,25 @@ def test_write_ingested_one_pass_covers_every_line(spark, scratch):
     back = spark.read.parquet(f"{scratch}/out")
     assert back.count() == lines.count()
     assert back.select("line_id").distinct().count() == lines.count()
+
+
+def test_csv_text_comes_back_as_it_was(spark, scratch):
+    df = spark.createDataFrame([(" a ", 1.5), ('q"\\', None), ("", 8.41e21), (None, 0.1), ("x,\ny", -0.0)], "id string, temp double")
+    writers.append_csv(df, f"{scratch}/text")
+    assert sorted(map(str, writers.read_csv(spark, f"{scratch}/text", df.schema).collect())) == sorted(map(str, df.collect()))
+
+
+def test_console_prints_every_row(spark, capsys):
+    writers.console(spark.range(50), "n")
+    assert capsys.readouterr().out.split("\n") == [f"n> {i}" for i in range(50)] + [""]
+
+
+def test_merge_statement_updates_and_inserts():
+    import duckdb
+
+    con = duckdb.connect()
+    con.execute("CREATE TABLE t AS SELECT 'a' id, 1.0 temp; CREATE TABLE s AS SELECT * FROM (VALUES ('a', 2.0), ('b', 3.0)) v(id, temp)")
+    for _ in range(2):
+        con.execute(writers.upsert_statement("t", "s", "id", "temp"))
+        assert con.execute("FROM t ORDER BY id").fetchall() == [("a", 2), ("b", 3)]
+    assert "ON DUPLICATE KEY UPDATE temp" in writers.upsert_statement("t", "s", "id", "temp", mysql=True)

@@ -1,7 +1,5 @@
 """Streaming jobs: stop and restart give the same result as one run, and match the batch jobs."""
 
-import os
-
 from pyspark.sql import functions as F
 
 from sensorflow.operators.words import running_word_count, tokens
@@ -59,16 +57,19 @@ def test_running_word_count_stream_matches_batch_over_batches(spark, scratch):
     assert_same_rows(got, rows_of(running_word_count(src).collect()))
 
 
-def test_jump_alert_stream_and_upsert_replay(spark, scratch):
+def test_jump_alerts_and_upsert_go_on_from_the_same_folder(spark, scratch):
     from sensorflow.plans.lines import lines_jump_alerts, lines_latest_temp
     from sensorflow.plans.streams import lines_jump_alerts_upsert, lines_upserted_table
 
     base = data_dir("sf0.001")
-    got = rows_of(lines_jump_alerts_upsert(spark, base).collect())
-    assert_same_rows(got, rows_of(lines_jump_alerts(spark, base).collect()))
-    work = spark.conf.get("sensorflow.last_lines_pipeline")
-    assert_same_rows(rows_of(lines_upserted_table(spark, work).collect()), rows_of(lines_latest_temp(spark, base).collect()))
-    assert os.path.isdir(work.replace("file:", ""))
+    src = table(spark, base, "reading_lines")
+    half = src.approxQuantile("line_id", [0.5], 0.0)[0]
+    table(spark, base, "sensor_temp").write.parquet(f"{scratch}/in/sensor_temp.parquet")
+    for part in (src.where(F.col("line_id") <= half), src.where(F.col("line_id") > half)):
+        part.coalesce(1).write.mode("append").parquet(f"{scratch}/in/reading_lines.parquet")
+        alerts = lines_jump_alerts_upsert(spark, f"{scratch}/in", f"{scratch}/work")
+    assert_same_rows(rows_of(alerts.collect()), rows_of(lines_jump_alerts(spark, base).collect()))
+    assert_same_rows(rows_of(lines_upserted_table(spark, f"{scratch}/work").collect()), rows_of(lines_latest_temp(spark, base).collect()))
 
 
 def test_topic_counts_stream_counts_each_record_once(spark):
