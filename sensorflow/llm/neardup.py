@@ -5,10 +5,17 @@ keeps each bin's smallest value; an empty bin borrows from the first filled one
 order (optimal densification). Bands of bins name the buckets in which similar sets meet. Within a
 bucket every set is linked to a hub instead of to every other set. All links are confirmed on the full
 sets, and rounds with other hubs follow for sets that share a bucket but no group yet.
+
+Sets that share a long passage meet in buckets where hardly any hub is like them. So the sets of all buckets
+that still hold several groups go through an exact join in the end: two sets that are alike share one of
+their rarest items (prefix filter), are of similar size (size filter) and have enough items left after the
+shared one (positional filter).
 """
 
 from __future__ import annotations
 
+import itertools
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,6 +32,10 @@ BINS = BANDS * ROWS
 ROUNDS = (4, 2, 1, 1)
 #: So many ids, 8 bytes each, may be sent to every task.
 SMALL = 1_000_000
+#: How common an item is gets counted by its first so many bits.
+CELL_BITS = 20
+#: Keys with so many pairs of groups for each group are thinned out by hubs before all pairs are compared.
+CROWDED = 8
 #: For each bin, the order in which it asks the others when it is empty.
 ORDER = np.random.default_rng(7).random((BINS, BINS), dtype=np.float32).argsort(1)
 
@@ -121,14 +132,8 @@ def groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     sets = _sets(docs, F.broadcast(needed) if sizes.count() <= SMALL else needed, width).checkpoint()
     label = None
     for step, part in enumerate(ROUNDS):
-        pairs = _similar_size(_stars(met.where(F.pmod("key", F.lit(part)) == 0), label, step), sizes, percent).checkpoint()
-        if pairs.isEmpty():
-            continue
-        found = _confirmed(pairs, sets, percent)
-        if label is not None:
-            # Earlier links count as their groups, which are stars already.
-            found = found.unionByName(label.select(F.col("node").alias("u"), F.col("component").alias("v")))
-        label = components(found).checkpoint()
+        label = _linked(_similar_size(_stars(met.where(F.pmod("key", F.lit(part)) == 0), label, step), sizes, percent), label, sets, percent)
+    label = _finished(met, label, sets, sizes, percent)
     if label is None:
         label = known.select(F.col("doc_id").alias("node"), F.col("doc_id").alias("component")).limit(0)
     whole = known.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("id")).join(label, F.col("id") == F.col("node"), "left")
@@ -138,6 +143,92 @@ def groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     return out.select("doc_id", "n_shingles", component.alias("component_id")).withColumn("kept", F.coalesce(F.col("component_id") == F.col("doc_id"), F.lit(True)))
 
 
+def _linked(pairs: DataFrame, label: DataFrame | None, sets: DataFrame, percent: int) -> DataFrame | None:
+    """The groups ``label (node, component)`` after joining those that a pair of ``pairs`` links."""
+    pairs = pairs.checkpoint()
+    if pairs.isEmpty():
+        return label
+    found = _confirmed(pairs, sets, percent)
+    if label is not None:
+        # Earlier links count as their groups, which are stars already.
+        found = found.unionByName(label.select(F.col("node").alias("u"), F.col("component").alias("v")))
+    return components(found).checkpoint()
+
+
+def _finished(met: DataFrame, label: DataFrame | None, sets: DataFrame, sizes: DataFrame, percent: int) -> DataFrame | None:
+    """The groups after comparing all sets of the buckets that still hold several groups."""
+    met = _grouped(met, label)
+    left = met.join(_shared(met), "key", "left_semi").select("id").distinct()
+    rare = _rarest(sets.join(left, "id", "left_semi").checkpoint(), percent).checkpoint()
+    last = None
+    for step in itertools.count(len(ROUNDS)):
+        own = _grouped(rare, label)
+        held = own.select("key", "c").distinct().groupBy("key").count().where("count > 1")
+        n, squares = held.agg(F.sum("count"), F.sum(F.col("count").cast("double") * F.col("count"))).first()
+        if n is None:
+            return label
+        # Hubs join most of a large family with few pairs; they go on while that helps.
+        if squares <= CROWDED * n or last is not None and squares > last / 2:
+            break
+        last = squares
+        label = _linked(_similar_size(_stars(rare, label, step), sizes, percent), label, sets, percent)
+    return _linked(_across(own.join(held.select("key"), "key", "left_semi"), percent), label, sets, percent)
+
+
+def _rarest(sets: DataFrame, percent: int) -> DataFrame:
+    """The rarest items of each set, one of which any two sets share that are alike.
+
+    Returns ``key`` (the item), ``id``, the set's size ``n``, the item's place ``at`` in the set, rarest
+    first, and ``few``: whether the item is also among the fewer that do for the smaller set of a pair.
+    """
+    cell = F.shiftrightunsigned("item", 32 - CELL_BITS)
+    counts = sets.select(F.explode("items").alias("item")).groupBy(cell.alias("cell")).agg(F.count(F.lit(1)).alias("n")).toArrow()
+    often = np.zeros(1 << CELL_BITS, dtype=np.int64)
+    often[counts.column("cell").to_numpy()] = counts.column("n").to_numpy()
+    shared = sets.sparkSession.sparkContext.broadcast(often)
+
+    def of(batches):
+        for batch in batches:
+            lists = batch.column("items")
+            n = lists.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+            items = lists.flatten().to_numpy()
+            row = np.repeat(np.arange(len(n)), n)
+            order = np.lexsort((items, shared.value[items.view(np.uint32) >> (32 - CELL_BITS)], row))
+            at = np.arange(len(items)) - (np.cumsum(n) - n)[row]
+            # Of n items, a set shares percent % with any that is alike, and more with one of its size or larger.
+            many, few = n - -(-percent * n // 100), n - -(-2 * percent * n // (100 + percent))
+            keep = at <= many[row]
+            row, at = row[keep], at[keep]
+            columns = [items[order[keep]], batch.column("id").to_numpy()[row], n[row], at, at <= few[row]]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "id", "n", "at", "few"])
+
+    return sets.select("id", "items").mapInArrow(of, "key int, id long, n long, at long, few boolean")
+
+
+def _across(own: DataFrame, percent: int) -> DataFrame:
+    """All pairs of sets in different groups that share a key and may be alike, from ``_rarest`` with groups ``c``."""
+    side = lambda rows, end: rows.select("key", *[F.col(c).alias(f"{end}_{c}") for c in ("c", "id", "n", "at")])
+    small, large = side(own.where("few"), "s"), side(own, "l")
+    # Groups are paired before their members, so that a large group costs nothing within itself.
+    groups = small.select("key", "s_c").distinct().join(large.select("key", "l_c").distinct(), "key").where("s_c != l_c")
+    both = groups.join(small, ["key", "s_c"]).join(large, ["key", "l_c"]).where(f"s_n <= l_n and s_n * 100 >= l_n * {percent}")
+    both = both.where(f"least(s_n - s_at, l_n - l_at) * {100 + percent} >= (s_n + l_n) * {percent}")
+    return both.select(F.greatest("s_id", "l_id").alias("u"), F.least("s_id", "l_id").alias("v")).distinct()
+
+
+def _grouped(met: DataFrame, label: DataFrame | None) -> DataFrame:
+    """``met`` with the group ``c`` of every ``id``."""
+    if label is None:
+        return met.withColumn("c", F.col("id"))
+    own = label.select(F.col("node").alias("id"), "component")
+    return met.join(own, "id", "left").withColumn("c", F.coalesce("component", "id")).drop("component")
+
+
+def _shared(met: DataFrame) -> DataFrame:
+    """The keys that hold several groups."""
+    return met.groupBy("key").agg(F.min("c").alias("_low"), F.max("c").alias("_high")).where("_low < _high").select("key")
+
+
 def _similar_size(pairs: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
     """Without the pairs whose sets differ too much in size to be alike."""
     own = lambda end, n: sizes.select(F.col("id").alias(end), F.col("n").alias(n))
@@ -151,11 +242,7 @@ def _stars(met: DataFrame, label: DataFrame | None, step: int) -> DataFrame:
     The first hub is the bucket's smallest id, which is often the same in many buckets; later ones are
     drawn anew for every bucket, so that two sets which share buckets get to meet.
     """
-    if label is None:
-        met = met.withColumn("c", F.col("id"))
-    else:
-        own = label.select(F.col("node").alias("id"), "component")
-        met = met.join(own, "id", "left").select("key", "id", F.coalesce("component", "id").alias("c"))
+    met = _grouped(met, label).select("key", "id", "c")
     draw = F.xxhash64("id", "key", F.lit(step)) if step else F.col("id")
     hubs = met.groupBy("key").agg(F.min("c").alias("_low"), F.max("c").alias("_high"), F.min(F.struct(draw.alias("draw"), F.col("id").alias("hub"), F.col("c").alias("hub_c"))).alias("h"))
     pairs = met.join(hubs.where("_low < _high").select("key", "h.hub", "h.hub_c"), "key").where("c != hub_c")
