@@ -21,10 +21,10 @@ from sensorflow.sources.lines import parse_lines
 from sensorflow.streaming.processors import RisingAlert
 
 
-def wait_until_done(query: StreamingQuery, timeout_s: float = 600.0) -> None:
-    """Wait for an ``availableNow`` query to finish, failing loudly on error or timeout."""
+def wait_until_done(query: StreamingQuery, timeout_s: float | None = None) -> None:
+    """Wait for an ``availableNow`` query to finish, failing loudly on error or, if one is given, timeout."""
     finished = query.awaitTermination(timeout_s)
-    if not finished:
+    if timeout_s is not None and not finished:
         query.stop()
         raise TimeoutError(f"streaming query {query.name or query.id} did not finish in {timeout_s}s")
     if query.exception() is not None:
@@ -190,7 +190,7 @@ def _latest_snapshot(spark: SparkSession, table_dir: str, before: int) -> DataFr
     return spark.read.parquet(f"{table_dir}/batch_id={max(ids)}")
 
 
-def run_available(start_fn, *args, timeout_s: float = 600.0, **kwargs) -> None:
+def run_available(start_fn, *args, timeout_s: float | None = None, **kwargs) -> None:
     """Start a job with an ``availableNow`` trigger and wait until it has consumed its input."""
     q = start_fn(*args, **kwargs)
     wait_until_done(q, timeout_s)

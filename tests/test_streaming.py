@@ -1,5 +1,6 @@
 """Streaming jobs: stop and restart give the same result as one run, and match the batch jobs."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from sensorflow.operators.words import running_word_count, tokens
@@ -94,3 +95,25 @@ def test_rising_alert_stream_matches_batch_over_batches(spark, scratch):
     last = src.agg(F.max(F.unix_micros("arrived"))).first()[0]
     exp = [r for r in rows_of(temp_rising_alert(spark, base).select("id", F.unix_micros("fire_time")).collect()) if r[1] <= last]
     assert_same_rows(got, exp)
+
+
+def test_waiting_has_no_limit_unless_one_is_given():
+    class Endless:
+        """Stands in for a query that outlasts every limit."""
+
+        name, stopped = "endless", False
+
+        def awaitTermination(self, timeout=None):
+            return None if timeout is None else False
+
+        def stop(self):
+            self.stopped = True
+
+        def exception(self):
+            return None
+
+    query = Endless()
+    jobs.wait_until_done(query)
+    assert not query.stopped
+    with pytest.raises(TimeoutError):
+        jobs.wait_until_done(query, 1)
