@@ -1,7 +1,7 @@
 """Explicit redistribution of readings, and per-task processing with setup and teardown.
 
-Each function returns the rows unchanged plus ``part``: the partition that holds the row after the
-redistribution, read with ``spark_partition_id()`` right after the exchange.
+Each redistribution returns the rows unchanged plus ``part``: the partition that holds the row afterwards,
+read with ``spark_partition_id()`` right after the exchange. ``single`` only numbers the rows.
 """
 
 from __future__ import annotations
@@ -30,8 +30,9 @@ def shuffled(df: DataFrame, partitions: int | None = None) -> DataFrame:
 
 
 def single(df: DataFrame) -> DataFrame:
-    """Everything in one partition. Only for results known to be small."""
-    return _with_part(df.repartition(1))
+    """Everything in one logical partition, number 0. The rows stay where they are, so no task has to
+    take them all."""
+    return df.withColumn("part", F.lit(0))
 
 
 def map_with_setup(

@@ -155,7 +155,7 @@ def partition_shuffle(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def partition_single(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Readings gathered in one partition."""
+    """Readings, all with the same logical partition."""
     return partitioning.single(readings(spark, base_dir, ("seq", "id", "ts", "temp")))
 
 

@@ -163,6 +163,7 @@ def test_partitioning_laws(spark):
     sizes = [r[1] for r in partitioning.shuffled(df, 8).groupBy("part").count().collect()]
     assert sum(sizes) == n and max(sizes) <= 2 * n / len(sizes)
     assert partitioning.single(df).select("part").distinct().count() == 1
+    assert partitioning.single(df.repartition(3)).rdd.getNumPartitions() == 3
     t = partitioning.task_index(df)
     assert t.count() == n and t.where("task < 0").count() == 0
 
