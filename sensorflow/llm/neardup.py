@@ -9,7 +9,8 @@ sets, and rounds with other hubs follow for sets that share a bucket but no grou
 Sets that share a long passage meet in buckets where hardly any hub is like them. So the sets of all buckets
 that still hold several groups go through an exact join in the end: two sets that are alike share one of
 their rarest items (prefix filter), are of similar size (size filter) and have enough items left after the
-shared one (positional filter).
+shared one (positional filter). Whole groups are compared by their hubs first: by the triangle inequality of
+the Jaccard distance, groups whose hubs are further apart than the limit and both radii hold no link.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .components import components
-from .texts import mix, runs, shingles, slices
+from .texts import SMALL, mix, runs, slices
 
 #: A pair at similarity 0.8 misses all 50 bands of 5 bins with a chance of about 2e-9.
 BANDS, ROWS = 50, 5
@@ -30,8 +31,6 @@ BINS = BANDS * ROWS
 #: Rounds of comparisons: in each, one bucket of so many takes part. The first ones join most sets, so
 #: that few pairs are left when all buckets do.
 ROUNDS = (4, 2, 1, 1)
-#: So many ids, 8 bytes each, may be sent to every task.
-SMALL = 1_000_000
 #: How common an item is gets counted by its first so many bits.
 CELL_BITS = 20
 #: Keys with so many pairs of groups for each group are thinned out by hubs before all pairs are compared.
@@ -89,26 +88,28 @@ def sketches(docs: DataFrame, width: int) -> DataFrame:
 
 
 def _sets(docs: DataFrame, needed: DataFrame, width: int) -> DataFrame:
-    """``id`` and the set ``items`` of the documents in ``needed (id)``.
-
-    Items are cut to 32 bits, which halves what moves: two sets of a thousand items then share one by
-    chance in about four thousand cases.
-    """
+    """``id`` and the set ``items`` of the documents in ``needed (id)``."""
 
     def of(batches):
         for part in slices(batches):
-            values = [np.unique(v.astype(np.uint32)).view(np.int32) for v in shingles(part.column("text"), width)]
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(values, pa.list_(pa.int32()))], ["id", "items"])
+            values, n = runs(part.column("text"), width)
+            items = pa.ListArray.from_arrays(np.append(0, np.cumsum(n)).astype(np.int32), pa.array(values.view(np.int64)))
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), items], ["id", "items"])
 
     own = docs.select("doc_id", "text").join(needed, F.col("doc_id") == F.col("id"), "left_semi")
-    return own.mapInArrow(of, "id long, items array<int>").dropDuplicates(["id"])
+    return own.mapInArrow(of, "id long, items array<long>").dropDuplicates(["id"])
+
+
+def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``pairs (u, v, ...)`` with the size ``same`` of the sets' intersection and ``both`` of their union."""
+    own = lambda end, items: sets.select(F.col("id").alias(end), F.col("items").alias(items))
+    found = pairs.join(own("u", "_a"), "u").join(own("v", "_b"), "v").withColumn("same", F.size(F.array_intersect("_a", "_b")).cast("long"))
+    return found.withColumn("both", F.size("_a") + F.size("_b") - F.col("same")).drop("_a", "_b")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``(u, v)`` whose full sets are at least ``percent`` % alike."""
-    both = pairs.join(sets.select(F.col("id").alias("u"), F.col("items").alias("_a")), "u").join(sets.select(F.col("id").alias("v"), F.col("items").alias("_b")), "v")
-    both = both.withColumn("_same", F.size(F.array_intersect("_a", "_b")))
-    return both.where(100 * F.col("_same") >= percent * (F.size("_a") + F.size("_b") - F.col("_same"))).select("u", "v")
+    return _compared(pairs, sets).where(F.col("same") * 100 >= F.col("both") * percent).select("u", "v")
 
 
 def groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -117,7 +118,8 @@ def groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
 
     Returns ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id reachable, its own
     included) and ``kept`` (true for that one). Texts without words have an empty set and are linked
-    with nothing. Rows with a null id are linked with nothing. Other columns are left out.
+    with nothing. Rows with a null id are linked with nothing. Repeated rows are one group. A very long text
+    is one set like any other, and an empty table gives an empty result. Other columns are left out.
     """
     known = sketches(docs, width).checkpoint()
     # Equal sets are one node, named by the smallest id.
@@ -172,7 +174,7 @@ def _finished(met: DataFrame, label: DataFrame | None, sets: DataFrame, sizes: D
             break
         last = squares
         label = _linked(_similar_size(_stars(rare, label, step), sizes, percent), label, sets, percent)
-    return _linked(_across(own.join(held.select("key"), "key", "left_semi"), percent), label, sets, percent)
+    return _linked(_across(own.join(held.select("key"), "key", "left_semi").checkpoint(), label, sets, percent), label, sets, percent)
 
 
 def _rarest(sets: DataFrame, percent: int) -> DataFrame:
@@ -181,7 +183,7 @@ def _rarest(sets: DataFrame, percent: int) -> DataFrame:
     Returns ``key`` (the item), ``id``, the set's size ``n``, the item's place ``at`` in the set, rarest
     first, and ``few``: whether the item is also among the fewer that do for the smaller set of a pair.
     """
-    cell = F.shiftrightunsigned("item", 32 - CELL_BITS)
+    cell = F.shiftrightunsigned("item", 64 - CELL_BITS)
     counts = sets.select(F.explode("items").alias("item")).groupBy(cell.alias("cell")).agg(F.count(F.lit(1)).alias("n")).toArrow()
     often = np.zeros(1 << CELL_BITS, dtype=np.int64)
     often[counts.column("cell").to_numpy()] = counts.column("n").to_numpy()
@@ -193,7 +195,7 @@ def _rarest(sets: DataFrame, percent: int) -> DataFrame:
             n = lists.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
             items = lists.flatten().to_numpy()
             row = np.repeat(np.arange(len(n)), n)
-            order = np.lexsort((items, shared.value[items.view(np.uint32) >> (32 - CELL_BITS)], row))
+            order = np.lexsort((items, shared.value[items.view(np.uint64) >> np.uint64(64 - CELL_BITS)], row))
             at = np.arange(len(items)) - (np.cumsum(n) - n)[row]
             # Of n items, a set shares percent % with any that is alike, and more with one of its size or larger.
             many, few = n - -(-percent * n // 100), n - -(-2 * percent * n // (100 + percent))
@@ -202,18 +204,56 @@ def _rarest(sets: DataFrame, percent: int) -> DataFrame:
             columns = [items[order[keep]], batch.column("id").to_numpy()[row], n[row], at, at <= few[row]]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "id", "n", "at", "few"])
 
-    return sets.select("id", "items").mapInArrow(of, "key int, id long, n long, at long, few boolean")
+    return sets.select("id", "items").mapInArrow(of, "key long, id long, n long, at long, few boolean")
+
 
+def _across(own: DataFrame, label: DataFrame | None, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``(u, v)`` of sets that may be alike, among them some that join any two groups with a link between them.
+
+    ``own`` has the rows of ``_rarest`` with their groups ``c``; a group's hub is the set it is named by.
+    """
+    far = 1 - percent / 100
+    met = _group_pairs(own, percent).checkpoint()
+    ends = met.select(F.col("u").alias("component")).union(met.select("v")).distinct()
+    members = label.join(ends, "component", "left_semi") if label is not None else ends.withColumn("node", F.col("component"))
+    distance = 1 - F.col("same") / F.col("both")
+    within = _compared(members.select(F.col("node").alias("u"), F.col("component").alias("v")), sets)
+    within = within.select(F.col("v").alias("c"), F.col("u").alias("id"), distance.alias("own")).checkpoint()
+    radius = within.groupBy("c").agg(F.max("own").alias("r")).where("r > 0")
+    reach = lambda pairs, end, name: pairs.join(radius.select(F.col("c").alias(end), F.col("r").alias(name)), end, "left").fillna(0.0, [name])
+    hubs = _compared(met, sets).withColumn("d", distance)
+    hubs = reach(reach(hubs, "u", "_r"), "v", "_s").where(F.col("d") <= far + F.col("_r") + F.col("_s") + 1e-9).checkpoint()
+    linked = F.col("same") * 100 >= F.col("both") * percent
+    open_ = hubs.where(~linked & (F.col("_r") + F.col("_s") > 0))
+
+    def side(end: str, other: str, r: str) -> DataFrame:
+        """The members of the groups ``end`` that are near enough to the hub of ``other`` to be linked with its group."""
+        near = open_.select(F.col(end).alias("_c"), F.col(other).alias("v"), (F.col("d") - F.col(r)).alias("_d"), F.col(r).alias("_r"))
+        # A set close to its own hub is as far from the other group as that hub, give or take its distance.
+        near = within.withColumnRenamed("id", "u").join(near, (F.col("c") == F.col("_c")) & (F.col("_d") - F.col("own") <= far + 1e-9))
+        near = _compared(near, sets).where(distance <= far + F.col("_r") + 1e-9).select("c", F.col("v").alias("o"), F.col("u").alias("id"))
+        return near.join(own.select("id", "key", "n", "at"), "id")
+
+    one, two = side("u", "v", "_s"), side("v", "u", "_r")
+    other = two.select(F.col("o").alias("c"), F.col("c").alias("o"), "key", *[F.col(x).alias(f"_{x}") for x in ("id", "n", "at")])
+    alike = (F.least("n", "_n") * 100 >= F.greatest("n", "_n") * percent) & (F.least(F.col("n") - F.col("at"), F.col("_n") - F.col("_at")) * (100 + percent) >= (F.col("n") + F.col("_n")) * percent)
+    same = [one[x] == other[x] for x in ("c", "o", "key")]
+    rest = one.join(other, [*same, alike]).select(F.greatest("id", "_id").alias("u"), F.least("id", "_id").alias("v"))
+    return hubs.where(linked).select("u", "v").union(rest).distinct()
+
+
+def _group_pairs(own: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``(u, v)`` of groups that share a key in sets which may be alike, by size and place of the key."""
+
+    def side(rows: DataFrame, end: str) -> DataFrame:
+        found = rows.groupBy("key", "c").agg(F.min("n").alias("low"), F.max("n").alias("high"), F.max(F.col("n") - F.col("at")).alias("rest"))
+        return found.select("key", *[F.col(x).alias(f"{end}_{x}") for x in ("c", "low", "high", "rest")])
 
-def _across(own: DataFrame, percent: int) -> DataFrame:
-    """All pairs of sets in different groups that share a key and may be alike, from ``_rarest`` with groups ``c``."""
-    side = lambda rows, end: rows.select("key", *[F.col(c).alias(f"{end}_{c}") for c in ("c", "id", "n", "at")])
     small, large = side(own.where("few"), "s"), side(own, "l")
-    # Groups are paired before their members, so that a large group costs nothing within itself.
-    groups = small.select("key", "s_c").distinct().join(large.select("key", "l_c").distinct(), "key").where("s_c != l_c")
-    both = groups.join(small, ["key", "s_c"]).join(large, ["key", "l_c"]).where(f"s_n <= l_n and s_n * 100 >= l_n * {percent}")
-    both = both.where(f"least(s_n - s_at, l_n - l_at) * {100 + percent} >= (s_n + l_n) * {percent}")
-    return both.select(F.greatest("s_id", "l_id").alias("u"), F.least("s_id", "l_id").alias("v")).distinct()
+    size = f"s_c != l_c and s_low <= l_high and s_high * 100 >= l_low * {percent}"
+    place = f"least(s_rest, l_rest) * {100 + percent} >= (s_low + l_low) * {percent}"
+    both = small.join(large, [small["key"] == large["key"], F.expr(size), F.expr(place)])
+    return both.select(F.greatest("s_c", "l_c").alias("u"), F.least("s_c", "l_c").alias("v")).distinct()
 
 
 def _grouped(met: DataFrame, label: DataFrame | None) -> DataFrame:

@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 2 << 20
+#: So many ids, 8 bytes each, may be sent to every task.
+SMALL = 1_000_000
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 LOWER = np.arange(256, dtype=np.uint8)
@@ -128,13 +130,6 @@ def runs(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return value[new], upto[ends] - upto[ends - sizes]
 
 
-def shingles(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
-    """For each text its part of ``runs``."""
-    values, counts = runs(texts, width)
-    for end, n in zip(np.cumsum(counts).tolist(), counts.tolist()):
-        yield values[end - n : end]
-
-
 def fold(doc_id: str = "doc_id", folds: int = 5) -> Column:
     """The fold of a document, from the CRC-32 of its id as text."""
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds
@@ -161,3 +156,12 @@ def labelled(docs: DataFrame, labels: DataFrame, column: str, rows: int, each: b
     known = labels.where(F.col(column).isin(0, 1) & F.col("doc_id").isNotNull()).select("doc_id", F.col(column).cast("int").alias(column))
     known = bounded_sample(known, rows, column if each else None).dropDuplicates(["doc_id"])
     return docs.where(F.col("text").isNotNull()).select("doc_id", "text").join(F.broadcast(known), "doc_id")
+
+
+def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is not among ``ids (doc_id)``, null ones included.
+
+    The texts stay where they are if the ids fit in every task; otherwise both sides are shuffled.
+    """
+    ids = ids.select("doc_id").where("doc_id is not null").distinct().checkpoint()
+    return docs.join(F.broadcast(ids) if ids.count() <= SMALL else ids, "doc_id", "left_anti").select(*docs.columns)
