@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorflow.llm import decontamination, neardup, packing, pii, quality
+from sensorflow.llm.texts import without
 from sensorflow.session import cut_lineage
 from sensorflow.sources.tables import table
 
@@ -23,18 +24,17 @@ def good_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataF
 def distinct_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates, and one of equal rows."""
     found = neardup.groups(docs, width=5).checkpoint()
-    copies = found.where(~F.col("kept")).select("doc_id").distinct()
-    repeated = found.where("kept").groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id")
-    kept = docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    kept = without(docs, found.where(~F.col("kept")))
+    repeated = found.where("kept").groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id").checkpoint()
     if repeated.isEmpty():
         return kept
-    return kept.join(repeated, "doc_id", "left_anti").unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])).select(*docs.columns)
+    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return without(kept, repeated).unionByName(once).select(*docs.columns)
 
 
 def unseen_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    leaks = decontamination.contaminated(docs, table(spark, base_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    return without(docs, decontamination.contaminated(docs, table(spark, base_dir, "benchmark")))
 
 
 def private_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
