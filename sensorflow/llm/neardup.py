@@ -9,8 +9,7 @@ sets, and rounds with other hubs follow for sets that share a bucket but no grou
 Sets that share a long passage meet in buckets where hardly any hub is like them. So the sets of all buckets
 that still hold several groups go through an exact join in the end: two sets that are alike share one of
 their rarest items (prefix filter), are of similar size (size filter) and have enough items left after the
-shared one (positional filter). Whole groups are compared by their hubs first: by the triangle inequality of
-the Jaccard distance, groups whose hubs are further apart than the limit and both radii hold no link.
+shared one (positional filter). These filters are applied to whole groups before their members are paired.
 """
 
 from __future__ import annotations
@@ -19,7 +18,7 @@ import itertools
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .components import components
@@ -100,16 +99,11 @@ def _sets(docs: DataFrame, needed: DataFrame, width: int) -> DataFrame:
     return own.mapInArrow(of, "id long, items array<long>").dropDuplicates(["id"])
 
 
-def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """``pairs (u, v, ...)`` with the size ``same`` of the sets' intersection and ``both`` of their union."""
-    own = lambda end, items: sets.select(F.col("id").alias(end), F.col("items").alias(items))
-    found = pairs.join(own("u", "_a"), "u").join(own("v", "_b"), "v").withColumn("same", F.size(F.array_intersect("_a", "_b")).cast("long"))
-    return found.withColumn("both", F.size("_a") + F.size("_b") - F.col("same")).drop("_a", "_b")
-
-
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``(u, v)`` whose full sets are at least ``percent`` % alike."""
-    return _compared(pairs, sets).where(F.col("same") * 100 >= F.col("both") * percent).select("u", "v")
+    own = lambda end, items: sets.select(F.col("id").alias(end), F.col("items").alias(items))
+    both = pairs.join(own("u", "_a"), "u").join(own("v", "_b"), "v").withColumn("_same", F.size(F.array_intersect("_a", "_b")))
+    return both.where(100 * F.col("_same") >= percent * (F.size("_a") + F.size("_b") - F.col("_same"))).select("u", "v")
 
 
 def groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -174,7 +168,7 @@ def _finished(met: DataFrame, label: DataFrame | None, sets: DataFrame, sizes: D
             break
         last = squares
         label = _linked(_similar_size(_stars(rare, label, step), sizes, percent), label, sets, percent)
-    return _linked(_across(own.join(held.select("key"), "key", "left_semi").checkpoint(), label, sets, percent), label, sets, percent)
+    return _linked(_across(own.join(held.select("key"), "key", "left_semi"), percent), label, sets, percent)
 
 
 def _rarest(sets: DataFrame, percent: int) -> DataFrame:
@@ -207,53 +201,26 @@ def _rarest(sets: DataFrame, percent: int) -> DataFrame:
     return sets.select("id", "items").mapInArrow(of, "key long, id long, n long, at long, few boolean")
 
 
-def _across(own: DataFrame, label: DataFrame | None, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``(u, v)`` of sets that may be alike, among them some that join any two groups with a link between them.
+def _across(own: DataFrame, percent: int) -> DataFrame:
+    """All pairs of sets in different groups that share a key and may be alike, from ``_rarest`` with groups ``c``.
 
-    ``own`` has the rows of ``_rarest`` with their groups ``c``; a group's hub is the set it is named by.
+    The members of a group that have a key and about the same size are paired as one with those of other
+    groups, so a large group costs nothing within itself and is unfolded only where a link is possible.
     """
-    far = 1 - percent / 100
-    met = _group_pairs(own, percent).checkpoint()
-    ends = met.select(F.col("u").alias("component")).union(met.select("v")).distinct()
-    members = label.join(ends, "component", "left_semi") if label is not None else ends.withColumn("node", F.col("component"))
-    distance = 1 - F.col("same") / F.col("both")
-    within = _compared(members.select(F.col("node").alias("u"), F.col("component").alias("v")), sets)
-    within = within.select(F.col("v").alias("c"), F.col("u").alias("id"), distance.alias("own")).checkpoint()
-    radius = within.groupBy("c").agg(F.max("own").alias("r")).where("r > 0")
-    reach = lambda pairs, end, name: pairs.join(radius.select(F.col("c").alias(end), F.col("r").alias(name)), end, "left").fillna(0.0, [name])
-    hubs = _compared(met, sets).withColumn("d", distance)
-    hubs = reach(reach(hubs, "u", "_r"), "v", "_s").where(F.col("d") <= far + F.col("_r") + F.col("_s") + 1e-9).checkpoint()
-    linked = F.col("same") * 100 >= F.col("both") * percent
-    open_ = hubs.where(~linked & (F.col("_r") + F.col("_s") > 0))
-
-    def side(end: str, other: str, r: str) -> DataFrame:
-        """The members of the groups ``end`` that are near enough to the hub of ``other`` to be linked with its group."""
-        near = open_.select(F.col(end).alias("_c"), F.col(other).alias("v"), (F.col("d") - F.col(r)).alias("_d"), F.col(r).alias("_r"))
-        # A set close to its own hub is as far from the other group as that hub, give or take its distance.
-        near = within.withColumnRenamed("id", "u").join(near, (F.col("c") == F.col("_c")) & (F.col("_d") - F.col("own") <= far + 1e-9))
-        near = _compared(near, sets).where(distance <= far + F.col("_r") + 1e-9).select("c", F.col("v").alias("o"), F.col("u").alias("id"))
-        return near.join(own.select("id", "key", "n", "at"), "id")
-
-    one, two = side("u", "v", "_s"), side("v", "u", "_r")
-    other = two.select(F.col("o").alias("c"), F.col("c").alias("o"), "key", *[F.col(x).alias(f"_{x}") for x in ("id", "n", "at")])
-    alike = (F.least("n", "_n") * 100 >= F.greatest("n", "_n") * percent) & (F.least(F.col("n") - F.col("at"), F.col("_n") - F.col("_at")) * (100 + percent) >= (F.col("n") + F.col("_n")) * percent)
-    same = [one[x] == other[x] for x in ("c", "o", "key")]
-    rest = one.join(other, [*same, alike]).select(F.greatest("id", "_id").alias("u"), F.least("id", "_id").alias("v"))
-    return hubs.where(linked).select("u", "v").union(rest).distinct()
-
-
-def _group_pairs(own: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``(u, v)`` of groups that share a key in sets which may be alike, by size and place of the key."""
-
-    def side(rows: DataFrame, end: str) -> DataFrame:
-        found = rows.groupBy("key", "c").agg(F.min("n").alias("low"), F.max("n").alias("high"), F.max(F.col("n") - F.col("at")).alias("rest"))
-        return found.select("key", *[F.col(x).alias(f"{end}_{x}") for x in ("c", "low", "high", "rest")])
-
-    small, large = side(own.where("few"), "s"), side(own, "l")
-    size = f"s_c != l_c and s_low <= l_high and s_high * 100 >= l_low * {percent}"
-    place = f"least(s_rest, l_rest) * {100 + percent} >= (s_low + l_low) * {percent}"
-    both = small.join(large, [small["key"] == large["key"], F.expr(size), F.expr(place)])
-    return both.select(F.greatest("s_c", "l_c").alias("u"), F.least("s_c", "l_c").alias("v")).distinct()
+    own = own.withColumn("k", F.floor(F.log("n") * 100)).withColumn("rest", F.col("n") - F.col("at")).checkpoint()
+    named = lambda rows, end: rows.select(*[F.col(c).alias(f"{end}_{c}") for c in rows.columns])
+    alike = lambda group: group.groupBy("key", "c", "k").agg(F.min("n").alias("low"), F.max("n").alias("high"), F.max("rest").alias("rest"))
+    same = lambda a, b, *columns: [F.col(f"{a}_{c}") == F.col(f"{b}_{c}") for c in columns]
+
+    def near(low: str, high: str, other_low: str, other_high: str, rest: str, other_rest: str) -> Column:
+        size = f"{low} <= {other_high} and {high} * 100 >= {other_low} * {percent}"
+        return F.expr(f"{size} and least({rest}, {other_rest}) * {100 + percent} >= ({low} + greatest({low}, {other_low})) * {percent}")
+
+    small, large = own.where("few"), own
+    met = named(alike(small), "s").join(named(alike(large), "l"), [*same("s", "l", "key"), F.expr("s_c != l_c"), near("s_low", "s_high", "l_low", "l_high", "s_rest", "l_rest")])
+    met = met.join(named(small, "u"), [*same("s", "u", "key", "c", "k"), near("u_n", "u_n", "l_low", "l_high", "u_rest", "l_rest")])
+    met = met.join(named(large, "v"), [*same("l", "v", "key", "c", "k"), near("u_n", "u_n", "v_n", "v_n", "u_rest", "v_rest")])
+    return met.select(F.greatest("u_id", "v_id").alias("u"), F.least("u_id", "v_id").alias("v")).distinct()
 
 
 def _grouped(met: DataFrame, label: DataFrame | None) -> DataFrame:

@@ -29,7 +29,7 @@ def test_groups_joined_by_any_pair_of_members_are_found(spark):
     items = spark.createDataFrame([(i, sorted(s)) for i, s in enumerate(sets)], "id long, items array<long>")
     label = spark.createDataFrame([(i, g) for i, g in enumerate(known)], "node long, component long")
     own = neardup._grouped(neardup._rarest(items, 80), label).checkpoint()
-    found = neardup._confirmed(neardup._across(own, label, items, 80), items, 80).collect()
+    found = neardup._confirmed(neardup._across(own, 80), items, 80).collect()
     assert len(set(known)) > len(set(smallest_reachable(len(sets), links)))
     assert smallest_reachable(len(sets), [*enumerate(known), *((r.u, r.v) for r in found)]) == smallest_reachable(len(sets), links)
 
@@ -45,14 +45,14 @@ def test_a_large_group_of_near_copies_costs_few_comparisons(spark, monkeypatch):
         words[rng.randrange(120)] = text(1)[0]
         texts.append(" ".join(words))
     texts += [" ".join(passage + text(60)) for _ in range(300)]
-    compared, of = [], neardup._compared
+    compared, of = [], neardup._confirmed
 
-    def counted(pairs, sets):
+    def counted(pairs, sets, percent):
         pairs = pairs.checkpoint()
         compared.append(pairs.count())
-        return of(pairs, sets)
+        return of(pairs, sets, percent)
 
-    monkeypatch.setattr(neardup, "_compared", counted)
+    monkeypatch.setattr(neardup, "_confirmed", counted)
     rows = neardup.groups(frame(spark, texts), 2).collect()
     assert {r.doc_id: r.component_id for r in rows} == {i: 0 if i < 1500 else i for i in range(1800)}
     assert sum(compared) < 20 * len(texts)
