@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sensorflow.sources.tables import table
 
-from . import binary_search, decontamination, kdtree, language, licenses, neardup, packing, pii, quality, toxicity
+from . import binary_search, decontamination, kdtree, language, licenses, neardup, packing, pii, projection_forest, quality, toxicity, whitening
 from .texts import fold
 
 SHARDS = 8
@@ -77,3 +77,14 @@ def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents whose sets of word pairs are at least 80 % alike."""
     return neardup.groups(table(spark, base_dir, "documents"), width=2)
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten nearest embeddings found for every embedding whose id is divisible by 100."""
+    vectors = table(spark, base_dir, "embeddings")
+    return projection_forest.search(vectors, vectors.where("vec_id % 100 = 0"), projection_forest.fit(vectors, NEIGHBOURS), NEIGHBOURS)
+
+
+def whitened_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The first four whitened coordinates of every embedding."""
+    return whitening.whiten(table(spark, base_dir, "embeddings"))
