@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 def _star(edges: DataFrame, large: bool) -> DataFrame:
     """Link the larger (or the smaller) neighbours of every node to its smallest neighbour.
 
-    Links may come more than once.
+    Links may come more than once. They are dealt by node once, for both the grouping and the join.
     """
     if large:
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
     else:
         both = edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
+    both = both.repartition("u")
     least = both.groupBy("u").agg(F.min("v").alias("_m")).select(F.col("u").alias("_u"), F.least("_m", "u").alias("m"))
     joined = both.join(least, F.col("u") == F.col("_u"))
     if large:
@@ -30,7 +31,7 @@ def components(edges: DataFrame) -> DataFrame:
     Alternates large and small stars until the links no longer change; each step is one grouping and
     one join, and the number of steps grows with the logarithm of the longest chain.
     """
-    edges = edges.where(F.col("u") != F.col("v")).select("u", "v").distinct().checkpoint()
+    edges = edges.where(F.col("u") != F.col("v")).select("u", "v").checkpoint()
     mark = None
     while True:
         edges = _star(_star(edges, True), False).distinct().checkpoint()

@@ -29,7 +29,7 @@ BANDS, ROWS = 50, 5
 BINS = BANDS * ROWS
 #: Rounds of comparisons: in each, one bucket of so many takes part. The first ones join most sets, so
 #: that few pairs are left when all buckets do.
-ROUNDS = (4, 2, 1, 1)
+ROUNDS = (4, 1)
 #: How common an item is gets counted by its first so many bits.
 CELL_BITS = 20
 #: Keys with so many pairs of groups for each group are thinned out by hubs before all pairs are compared.
@@ -100,9 +100,12 @@ def _sets(docs: DataFrame, needed: DataFrame, width: int) -> DataFrame:
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``(u, v)`` whose full sets are at least ``percent`` % alike."""
-    own = lambda end, items: sets.select(F.col("id").alias(end), F.col("items").alias(items))
-    both = pairs.join(own("u", "_a"), "u").join(own("v", "_b"), "v").withColumn("_same", F.size(F.array_intersect("_a", "_b")))
+    """The pairs ``(u, v)`` whose full sets are at least ``percent`` % alike; ``pairs`` is read several times."""
+    first, second = sets.select(F.col("id").alias("u"), F.col("items").alias("_a")), sets.select(F.col("id").alias("v"), F.col("items").alias("_b"))
+    if pairs.count() <= SMALL:
+        # Only sets that are compared leave their place.
+        pairs, second = F.broadcast(pairs), second.join(F.broadcast(pairs.select("v").distinct()), "v", "left_semi")
+    both = first.join(pairs, "u").join(second, "v").withColumn("_same", F.size(F.array_intersect("_a", "_b")))
     return both.where(100 * F.col("_same") >= percent * (F.size("_a") + F.size("_b") - F.col("_same"))).select("u", "v")
 
 
@@ -118,18 +121,17 @@ def groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     known = sketches(docs, width).checkpoint()
     # Equal sets are one node, named by the smallest id.
     nodes = known.where("set_key is not null and doc_id is not null").groupBy("set_key").agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"))
-    members = nodes.select("id", F.explode("bands").alias("key"))
+    members = nodes.select("id", "n", F.explode("bands").alias("key"))
     shared = members.groupBy("key").agg(F.min("id").alias("_low"), F.max("id").alias("_high")).where("_low < _high").select("key")
     # What stands alone in all its buckets drops out here.
     met = members.join(shared, "key").checkpoint()
-    sizes = known.select(F.col("doc_id").alias("id"), "n_shingles").join(met.select("id").distinct(), "id", "left_semi").groupBy("id").agg(F.max("n_shingles").alias("n")).checkpoint()
-    needed = sizes.select("id")
+    needed = met.select("id").distinct().checkpoint()
     # The texts stay where they are if the ids of those to compare fit in every task.
-    sets = _sets(docs, F.broadcast(needed) if sizes.count() <= SMALL else needed, width).checkpoint()
+    sets = _sets(docs, F.broadcast(needed) if needed.count() <= SMALL else needed, width).checkpoint()
     label = None
     for step, part in enumerate(ROUNDS):
-        label = _linked(_similar_size(_stars(met.where(F.pmod("key", F.lit(part)) == 0), label, step), sizes, percent), label, sets, percent)
-    label = _finished(met, label, sets, sizes, percent)
+        label = _linked(_stars(met.where(F.pmod("key", F.lit(part)) == 0), label, step, percent), label, sets, percent)
+    label = _finished(met, label, sets, percent)
     if label is None:
         label = known.select(F.col("doc_id").alias("node"), F.col("doc_id").alias("component")).limit(0)
     whole = known.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("id")).join(label, F.col("id") == F.col("node"), "left")
@@ -151,7 +153,7 @@ def _linked(pairs: DataFrame, label: DataFrame | None, sets: DataFrame, percent:
     return components(found).checkpoint()
 
 
-def _finished(met: DataFrame, label: DataFrame | None, sets: DataFrame, sizes: DataFrame, percent: int) -> DataFrame | None:
+def _finished(met: DataFrame, label: DataFrame | None, sets: DataFrame, percent: int) -> DataFrame | None:
     """The groups after comparing all sets of the buckets that still hold several groups."""
     met = _grouped(met, label)
     left = met.join(_shared(met), "key", "left_semi").select("id").distinct()
@@ -167,7 +169,7 @@ def _finished(met: DataFrame, label: DataFrame | None, sets: DataFrame, sizes: D
         if squares <= CROWDED * n or last is not None and squares > last / 2:
             break
         last = squares
-        label = _linked(_similar_size(_stars(rare, label, step), sizes, percent), label, sets, percent)
+        label = _linked(_stars(rare, label, step, percent), label, sets, percent)
     return _linked(_across(own.join(held.select("key"), "key", "left_semi"), percent), label, sets, percent)
 
 
@@ -236,21 +238,15 @@ def _shared(met: DataFrame) -> DataFrame:
     return met.groupBy("key").agg(F.min("c").alias("_low"), F.max("c").alias("_high")).where("_low < _high").select("key")
 
 
-def _similar_size(pairs: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
-    """Without the pairs whose sets differ too much in size to be alike."""
-    own = lambda end, n: sizes.select(F.col("id").alias(end), F.col("n").alias(n))
-    both = pairs.join(own("u", "_n"), "u").join(own("v", "_m"), "v")
-    return both.where(F.least("_n", "_m") * 100 >= F.greatest("_n", "_m") * percent).select("u", "v")
-
-
-def _stars(met: DataFrame, label: DataFrame | None, step: int) -> DataFrame:
-    """Pairs of each bucket's hub and those of its sets that are not yet in the hub's group.
+def _stars(met: DataFrame, label: DataFrame | None, step: int, percent: int) -> DataFrame:
+    """Pairs of each bucket's hub and those of its sets that are of similar size and not yet in its group.
 
     The first hub is the bucket's smallest id, which is often the same in many buckets; later ones are
     drawn anew for every bucket, so that two sets which share buckets get to meet.
     """
-    met = _grouped(met, label).select("key", "id", "c")
+    met = _grouped(met, label).select("key", "id", "n", "c")
     draw = F.xxhash64("id", "key", F.lit(step)) if step else F.col("id")
-    hubs = met.groupBy("key").agg(F.min("c").alias("_low"), F.max("c").alias("_high"), F.min(F.struct(draw.alias("draw"), F.col("id").alias("hub"), F.col("c").alias("hub_c"))).alias("h"))
-    pairs = met.join(hubs.where("_low < _high").select("key", "h.hub", "h.hub_c"), "key").where("c != hub_c")
+    hubs = met.groupBy("key").agg(F.min("c").alias("_low"), F.max("c").alias("_high"), F.min(F.struct(draw.alias("draw"), F.col("id").alias("hub"), F.col("n").alias("hub_n"), F.col("c").alias("hub_c"))).alias("h"))
+    pairs = met.join(hubs.where("_low < _high").select("key", "h.hub", "h.hub_n", "h.hub_c"), "key")
+    pairs = pairs.where(f"c != hub_c and least(n, hub_n) * 100 >= greatest(n, hub_n) * {percent}")
     return pairs.select(F.greatest("id", "hub").alias("u"), F.least("id", "hub").alias("v")).distinct()
