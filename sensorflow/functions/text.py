@@ -23,7 +23,7 @@ def split_dropping_trailing(col: Column | str, delimiter: str) -> Column:
     if delimiter == " ":
         stripped = F.rtrim(c)  # rtrim removes U+0020 only, exactly the delimiter
     else:
-        stripped = F.regexp_replace(c, pattern + "+$", "")
+        stripped = F.regexp_replace(c, pattern + r"+\z", "")
     return (
         F.when(c == "", F.array(F.lit("")))
         .when(stripped == "", F.array().cast("array<string>"))

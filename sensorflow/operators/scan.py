@@ -10,7 +10,8 @@ order column into ranges ("buckets") and partition by ``(key, bucket)`` instead:
 * ``with_halo`` copies, into each bucket, the last ``n`` rows of the key from earlier buckets, so a
   look-back frame of ``n`` rows sees exactly what it would see over the whole history.
 
-Every bucket holds at most ``width`` distinct order values, so no task grows with a key's size.
+Ranges end at quantiles of the order column, so they hold about as many rows each however its values are
+spread, and no task grows with a key's size.
 When the whole input fits in one bucket, the helpers fall back to the plain window, which is the
 cheapest plan for small inputs.
 """
@@ -30,33 +31,31 @@ DEFAULT_ROWS_PER_BUCKET = 1 << 20
 
 @dataclass(frozen=True)
 class BucketPlan:
-    """How an order column is cut into ranges: ``bucket = floor(order / width)``."""
+    """How an order column is cut into ranges: a value's bucket is the number of ``cuts`` up to it."""
 
-    width: int | None  # None: one bucket holds everything
+    cuts: tuple[int, ...] = ()
 
     @property
     def multi(self) -> bool:
-        return self.width is not None
+        return bool(self.cuts)
 
 
 def plan_buckets(
     df: DataFrame, order: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET, min_buckets: int = 1
 ) -> BucketPlan:
-    """Choose a bucket width so that buckets hold about ``rows_per_bucket`` rows.
+    """Cut the order column so that buckets hold about ``rows_per_bucket`` rows.
 
-    One small aggregate (min, max and count of the order column) sizes the buckets; the result is
-    three numbers. Buckets are equal ranges of the order value, so a bucket never holds more rows
-    than distinct order values in its range, whatever the key distribution. ``min_buckets``
-    spreads scans without a key (global numbering, the watermark) over at least that many tasks.
+    Counts the rows and, where they need several buckets, takes approximate quantiles in a second
+    pass; only these come back. Equal values share a bucket. ``min_buckets`` spreads scans without
+    a key (global numbering, the watermark) over at least that many tasks.
     """
-    r = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi"), F.count(order).alias("n")).first()
-    if r is None or r["n"] == 0:
-        return BucketPlan(None)
-    n_buckets = max(math.ceil(r["n"] / max(1, rows_per_bucket)), min(min_buckets, r["n"]))
-    if n_buckets <= 1:
-        return BucketPlan(None)
-    span = int(r["hi"]) - int(r["lo"]) + 1
-    return BucketPlan(max(1, math.ceil(span / n_buckets)))
+    n = df.agg(F.count(order)).first()[0]
+    buckets = max(math.ceil(n / max(1, rows_per_bucket)), min(min_buckets, n))
+    if buckets <= 1:
+        return BucketPlan()
+    shares = [i / buckets for i in range(1, buckets)]
+    cuts = df.agg(F.percentile_approx(order, shares, max(10_000, 20 * buckets))).first()[0]
+    return BucketPlan(tuple(sorted(set(cuts))))
 
 
 def global_plan(df: DataFrame, order: str, rows_per_bucket: int | None = None, min_buckets: int = 1) -> BucketPlan:
@@ -72,9 +71,12 @@ def add_bucket(df: DataFrame, order: Column | str, plan: BucketPlan, name: str =
     """Add the bucket number of each row; buckets are non-decreasing in the order value."""
     if not plan.multi:
         return df.withColumn(name, F.lit(0).cast("bigint"))
-    c = F.col(order) if isinstance(order, str) else order
-    w = F.lit(plan.width)
-    return df.withColumn(name, ((c - F.pmod(c, w)) / w).cast("bigint"))
+    c = (F.col(order) if isinstance(order, str) else order).cast("bigint")
+    # A binary search: from the largest step down, each is taken if the cut it leads to is not above the value.
+    steps = [1 << i for i in reversed(range(len(plan.cuts).bit_length()))]
+    cuts = F.lit(list(plan.cuts)).cast("array<bigint>")
+    further = lambda at, step: F.when(F.get(cuts, at + step - 1) <= c, at + step).otherwise(at)
+    return df.withColumn(name, F.when(c.isNotNull(), F.aggregate(F.lit(steps).cast("array<int>"), F.lit(0), further)).cast("bigint"))
 
 
 def _frame(part, order, end: int):
