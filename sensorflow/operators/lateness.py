@@ -171,3 +171,19 @@ def late_job_output(
         F.lit("late").alias("kind"), F.col(order).alias("trigger_seq"), "id", "window_end", "ts", "temp"
     )
     return fires.unionByName(late)
+
+
+def window_corrections(
+    df: DataFrame, size: int = WINDOW_SECONDS, delay: int = DELAY_SECONDS, lateness: int = LATENESS_SECONDS,
+    key: str = "id", order: str = "seq", ts: str = "ts", temp: str = "temp", **kwargs,
+) -> DataFrame:
+    """The coldest-reading windows whose published result is wrong or missing, since readings came too late.
+
+    One aggregation finds both the coldest of the readings in time and the coldest of all. Returns ``id``,
+    ``window_end``, the published ``old_temp`` (null if none was) and the true ``seq, ts, temp``.
+    """
+    s = late_status(df, size, delay, lateness, order, ts, **kwargs)
+    best = F.struct(F.col(temp).alias("t"), F.col(order).alias("o"), F.col(ts).alias("ts"))
+    found = s.groupBy(key, "window_end").agg(F.min(F.when(F.col("status") != TOO_LATE, best)).alias("_old"), F.min(best).alias("_new"))
+    wrong = found.where(~F.col("_old.o").eqNullSafe(F.col("_new.o")))
+    return wrong.select(key, "window_end", F.col("_old.t").alias("old_temp"), F.col("_new.o").alias(order), F.col("_new.ts").alias(ts), F.col("_new.t").alias(temp))

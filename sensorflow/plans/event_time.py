@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorflow.operators import lateness, windows
+from sensorflow.operators import fold, lateness, windows
 from sensorflow.sources.tables import readings, valid_readings
 
 
@@ -57,3 +57,13 @@ def too_late_readings(spark: SparkSession, base_dir: str) -> DataFrame:
 def late_window_firings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every firing of per-sensor coldest-reading windows with lateness."""
     return lateness.window_firings(_valid(spark, base_dir), size=5, delay=2, lateness=60)
+
+
+def late_window_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Coldest-reading windows to replace or add once readings that came too late are counted."""
+    return lateness.window_corrections(_valid(spark, base_dir), size=5, delay=2, lateness=60)
+
+
+def longest_rise_per_sensor(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each sensor's longest stretch of valid readings without a fall in temperature."""
+    return fold.longest_rise(_valid(spark, base_dir))
