@@ -92,3 +92,22 @@ def topic_counts_index_upsert(spark: SparkSession, base_dir: str, work: str | No
     stream = table_stream(spark, base_dir, "topic_records", TOPIC_SCHEMA)
     jobs.run_available(jobs.start_topic_counts, stream, f"{work}/out", f"{work}/checkpoint")
     return jobs.final_documents(spark, f"{work}/out")
+
+
+def topic_window_stats_to_topic(spark: SparkSession, base_dir: str, work: str | None = None) -> DataFrame:
+    """Count and mean per sensor and 10-second window, from topic ``sensor`` to messages for topic ``sinktest``.
+
+    Late readings change their window too. The messages lie in ``work`` in the layout that a topic writer takes.
+    """
+    work = work or work_dir(spark, "window_stats")
+    stream = table_stream(spark, base_dir, "topic_records", TOPIC_SCHEMA)
+    jobs.run_available(jobs.start_topic_window_stats, stream, f"{work}/out", f"{work}/checkpoint")
+    return jobs.final_window_stats(spark, f"{work}/out")
+
+
+def stream_sensor_alerts(spark: SparkSession, base_dir: str, work: str | None = None) -> DataFrame:
+    """Jumps of 10 degrees and rises that last 10 seconds, from one checkpointed stream of readings."""
+    work = work or work_dir(spark, "sensor_alerts")
+    stream = table_stream(spark, base_dir, "readings", READINGS_SCHEMA)
+    jobs.run_available(jobs.start_sensor_alerts, stream, f"{work}/out", f"{work}/checkpoint")
+    return jobs.all_sensor_alerts(spark, f"{work}/out", f"{work}/checkpoint")

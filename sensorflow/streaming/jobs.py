@@ -18,7 +18,8 @@ from sensorflow.operators.alerts import jump_alerts
 from sensorflow.operators.lateness import window_end
 from sensorflow.operators.words import running_token_count
 from sensorflow.sources.lines import parse_lines
-from sensorflow.streaming.processors import RisingAlert
+from sensorflow.streaming.keyed_table import KeyedTable
+from sensorflow.streaming.processors import RisingAlert, SensorAlerts
 
 
 def wait_until_done(query: StreamingQuery, timeout_s: float | None = None) -> None:
@@ -282,3 +283,68 @@ def start_rising_alerts(readings: DataFrame, out_dir: str, checkpoint: str, inte
         RisingAlert(interval_s * 1000, clock=clock), "id string, fire_time timestamp", "append", "EventTime"
     )
     return _start(out, checkpoint, _per_batch_writer(out_dir), "append", trigger or {"availableNow": True}, name)
+
+
+def start_topic_window_stats(records: DataFrame, out_dir: str, checkpoint: str, size: int = 10, topic_name: str = "sensor",
+                             trigger=None, name=None) -> StreamingQuery:
+    """Count and mean temperature per sensor and event-time window, from topic to topic, continuously.
+
+    Each batch stores the coordinates of its new records (``accepted``) and the rejected ones with a reason
+    (``quarantine``), adds its good readings to the windows they belong to, however late they are, and
+    publishes the windows it changed (``messages``): ``key`` has id and window end, ``value`` count and mean.
+    Totals live in a keyed table (``windows``), so a batch rewrites only the buckets of its own windows. A
+    replayed batch rewrites its own output.
+    """
+    from sensorflow.operators.lateness import window_end
+    from sensorflow.sources.topics import parse_csv_values
+
+    totals = [F.sum("cnt").alias("cnt"), F.sum("total").alias("total")]
+    keys = ["id", "window_end"]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        own = _first_deliveries(batch.where(F.col("topic") == topic_name), batch_id, f"{out_dir}/accepted")
+        own.select(*COORDINATES, "value").write.mode("overwrite").parquet(f"{out_dir}/accepted/batch_id={batch_id}")
+        parsed = parse_csv_values(spark.read.parquet(f"{out_dir}/accepted/batch_id={batch_id}"))
+        parsed = parsed.withColumn("window_end", window_end("reading_ts", size))
+        # The last window of the 64-bit range has no end.
+        beyond = F.col("reading_ts") > F.lit((1 << 63) - 1 - (1 << 63) % size)
+        parsed = parsed.withColumn("reason", F.coalesce("reason", F.when(beyond, F.lit("no_window"))))
+        bad = parsed.where(F.col("reason").isNotNull()).select(*COORDINATES, F.col("value").cast("string").alias("value"), "reason")
+        bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch_id={batch_id}")
+        changes = parsed.where(F.col("reason").isNull()).groupBy(*keys).agg(F.count(F.lit(1)).alias("cnt"), F.sum("temp").alias("total"))
+        table = KeyedTable(spark, f"{out_dir}/windows", keys)
+        changed = table.merge(changes, batch_id, lambda rows: rows.groupBy(*keys).agg(*totals))
+        message = [F.to_json(F.struct(*keys)).alias("key"), F.to_json(F.struct("cnt", (F.col("total") / F.col("cnt")).alias("avg_temp"))).alias("value")]
+        changed.select(*message).write.mode("overwrite").parquet(f"{out_dir}/messages/batch_id={batch_id}")
+
+    return _start(records, checkpoint, write, "append", trigger or {"availableNow": True}, name)
+
+
+def final_window_stats(spark: SparkSession, out_dir: str, view: str = "window_stats") -> DataFrame:
+    """``id, window_end, cnt, avg_temp`` as the last message of each key tells them, also as the SQL view ``view``."""
+    last = spark.read.parquet(f"{out_dir}/messages").groupBy("key").agg(F.max_by("value", "batch_id").alias("value"))
+    key, value = F.from_json("key", "id string, window_end bigint"), F.from_json("value", "cnt bigint, avg_temp double")
+    last.select(key.alias("k"), value.alias("v")).select("k.*", "v.*").createOrReplaceTempView(view)
+    return spark.sql(f"SELECT id, window_end, cnt, avg_temp FROM {view}")
+
+
+def start_sensor_alerts(readings: DataFrame, out_dir: str, checkpoint: str, interval_s: int = 10, threshold: float = 10.0,
+                        clock: str = "arrived", trigger=None, name=None) -> StreamingQuery:
+    """Jump and rising alerts from one stream that delivers each sensor's readings in order of arrival.
+
+    The last temperature and pending deadline of each sensor are kept in the checkpoint.
+    """
+    # The watermark stays behind the clock, so that readings of the same instant may come in two batches.
+    valid = readings.where(F.col("temp").isNotNull() & ~F.isnan("temp")).withWatermark(clock, "1 millisecond")
+    out = valid.groupBy("id").transformWithStateInPandas(SensorAlerts(interval_s * 1000, clock=clock, threshold=threshold), SensorAlerts.schema, "append", "EventTime")
+    return _start(out, checkpoint, _per_batch_writer(out_dir), "append", trigger or {"availableNow": True}, name)
+
+
+def all_sensor_alerts(spark: SparkSession, out_dir: str, checkpoint: str) -> DataFrame:
+    """All alerts of a finished input: those given out, and the deadlines that still wait in the checkpoint."""
+    raised = spark.read.parquet(out_dir).drop("batch_id")
+    state = spark.read.format("statestore").option("stateVarName", "rise").load(checkpoint)
+    due = state.where("value.deadline is not null and value.fired = 0")
+    nothing = [F.lit(None).cast(kind).alias(c) for c, kind in (("seq", "bigint"), ("prev_temp", "double"), ("temp", "double"))]
+    return raised.unionByName(due.select(F.lit("rise").alias("kind"), "key.id", F.timestamp_micros("value.deadline").alias("alert_time"), *nothing))
