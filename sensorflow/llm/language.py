@@ -32,10 +32,14 @@ LETTER = np.where((LOWER >= 97) & (LOWER <= 122) | (LOWER >= 128), LOWER, 32).as
 
 def grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct n-grams of each text: the text's number, the n-gram's hash and its count."""
-    data, offsets = utf8(texts)
-    data = LETTER[data].astype(np.uint32)
-    if len(data) < GRAM:
+    raw, offsets = utf8(texts)
+    if not len(raw):
         return (np.zeros(0, dtype=np.int64),) * 3
+    # A blank before and two after each text, so that a single letter makes an n-gram.
+    before = (GRAM - 1) * np.arange(len(offsets))
+    data = np.full(len(raw) + before[-1], 32, dtype=np.uint32)
+    data[np.arange(len(raw)) + np.repeat(before[:-1] + 1, np.diff(offsets))] = LETTER[raw]
+    offsets = offsets + before
     packed = data[:-3] | data[1:-2] << 8 | data[2:-1] << 16 | data[3:] << 24
     text = np.repeat(np.arange(len(texts)), np.diff(offsets))[: len(packed)]
     whole = text == np.repeat(np.arange(len(texts)), np.diff(offsets))[3:]

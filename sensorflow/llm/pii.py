@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 
 import numpy as np
 import pyarrow as pa
@@ -95,19 +96,42 @@ def marked(model: bilstm.Tagger, data: np.ndarray, offsets: np.ndarray) -> np.nd
     return tags[: len(data)]
 
 
+#: What may stand before and after the @ of a marked address, which is at most so long (RFC 5321).
+ADDRESS_BEFORE, ADDRESS_AFTER = re.compile(r"[\w.%+-]+$"), re.compile(r"[\w-]+(\.[\w-]+)+")
+LONGEST_ADDRESS = 254
+
+
 def added(text: str, base: list[tuple[str, int, int]], hints: list[tuple[int, int, int]]) -> list[tuple[str, int, int]]:
-    """Spans from marked stretches ``(tag, start, end)`` that are valid and touch no other span."""
-    taken, out = [(a, b) for _, a, b in base], []
+    """Spans from marked stretches ``(tag, start, end)`` that are valid and touch no other span.
+
+    A marked address is the whole word around its @, so letters that the pattern doesn't know may stand in it.
+    """
+    out, taken = [], []
+    for a, b in sorted((a, b) for _, a, b in base):
+        if taken and a < taken[-1][1]:
+            taken[-1] = (taken[-1][0], max(b, taken[-1][1]))
+        else:
+            taken.append((a, b))
     for tag, start, end in hints:
         kind = KINDS[tag - 1]
         if kind == "email":
-            continue
-        while start < end and text[start] not in "+0123456789":
-            start += 1
-        while end > start and text[end - 1] not in "0123456789":
-            end -= 1
-        if NUMBERS[kind].fullmatch(text, start, end) and valid(kind, text[start:end]) and not any(a < end and start < b for a, b in taken):
-            taken.append((start, end))
+            sign = text.find("@", start, end)
+            word = ADDRESS_BEFORE.search(text, max(0, sign - LONGEST_ADDRESS), sign) if sign >= 0 else None
+            rest = ADDRESS_AFTER.match(text, sign + 1, sign + LONGEST_ADDRESS) if word else None
+            if not rest:
+                continue
+            start, end = word.start(), rest.end()
+        else:
+            while start < end and text[start] not in "+0123456789":
+                start += 1
+            while end > start and text[end - 1] not in "0123456789":
+                end -= 1
+            if not (NUMBERS[kind].fullmatch(text, start, end) and valid(kind, text[start:end])):
+                continue
+        # The spans taken are sorted and apart, so only the next one before the end can touch.
+        at = bisect_left(taken, (end,))
+        if not at or taken[at - 1][1] <= start:
+            taken.insert(at, (start, end))
             out.append((kind, start, end))
     return out
 
@@ -120,13 +144,12 @@ def spans(texts: pa.Array, model: bilstm.Tagger) -> list[tuple[list, list]]:
     hints: dict[int, list] = {}
     bounds = np.unique(np.concatenate([change, offsets])) if len(change) else change
     order = lambda own: sorted(own, key=lambda s: (KINDS.index(s[0]), s[1]))
+    # From bytes to characters: continuation bytes don't count.
+    chars = np.append(0, np.cumsum(data & 0xC0 != 0x80)) if len(change) else None
     for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
         if tags[a]:
             i = int(np.searchsorted(offsets, a, "right")) - 1
-            begin = offsets[i]
-            # From bytes to characters: continuation bytes don't count.
-            chars = lambda x: int(np.count_nonzero(data[begin:x] & 0xC0 != 0x80))
-            hints.setdefault(i, []).append((int(tags[a]), chars(a), chars(b)))
+            hints.setdefault(i, []).append((int(tags[a]), int(chars[a] - chars[offsets[i]]), int(chars[b] - chars[offsets[i]])))
     out = []
     for i, text in enumerate(texts.to_pylist()):
         base = patterned(text) if text else []

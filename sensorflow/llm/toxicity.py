@@ -127,8 +127,8 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS, exceptions=
     odds = F.log(F.col("toxic") / sizes[1] / ((F.col("clean") + 2) / sizes[0]))
     terms = known.mapInArrow(_terms, "term string, clean long, toxic long").groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     terms = terms.where(F.col("toxic") >= max(3, sizes[1] // 200)).withColumn("weight", odds).where("weight >= 1.6")
-    # Few terms are this telling; a bound keeps the automaton small whatever the labels are.
-    found = {r["term"]: r["weight"] for r in terms.orderBy(F.desc("weight"), "term").limit(50_000).collect()}
+    # The sample bounds the number of terms.
+    found = {r["term"]: r["weight"] for r in terms.orderBy(F.desc("weight"), "term").collect()}
     # A longer entry adds nothing where its beginning is as telling.
     weights = {t: w for t, w in found.items() if not any(found.get(t[: n + 1], -1) >= w - 0.5 for n in BEGINNINGS if n + 1 < len(t.rstrip()))}
     lexicon = Lexicon(weights, exceptions=exceptions)
