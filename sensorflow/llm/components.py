@@ -36,6 +36,9 @@ def components(edges: DataFrame) -> DataFrame:
     while True:
         edges = _star(_star(edges, True), False).distinct().checkpoint()
         now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        # Spark removes the shuffle files of earlier steps once the JVM's garbage is collected, which
+        # a loop over small tables would hardly bring about by itself.
+        edges.sparkSession.sparkContext._jvm.System.gc()
         if now == mark:
             break
         mark = now
