@@ -187,3 +187,19 @@ def window_corrections(
     found = s.groupBy(key, "window_end").agg(F.min(F.when(F.col("status") != TOO_LATE, best)).alias("_old"), F.min(best).alias("_new"))
     wrong = found.where(~F.col("_old.o").eqNullSafe(F.col("_new.o")))
     return wrong.select(key, "window_end", F.col("_old.t").alias("old_temp"), F.col("_new.o").alias(order), F.col("_new.ts").alias(ts), F.col("_new.t").alias(temp))
+
+
+def lag_report(df: DataFrame, order: str = "seq", ts: str = "ts", rows_per_bucket: int | None = None) -> DataFrame:
+    """``(lag, cnt, share_within)``: how many readings arrive so many seconds behind the largest event time before
+    them, and the share of all readings that a watermark delay of as many seconds would keep.
+
+    A lag beyond the bigint range counts as its largest number. The counts per lag are written once; their
+    running sum goes by ranges of lags.
+    """
+    seen = with_watermark_before(df, 0, order, ts, rows_per_bucket=rows_per_bucket)
+    lag = F.when(F.col("wm") > F.col(ts), F.coalesce(F.try_subtract("wm", ts), F.lit((1 << 63) - 1))).otherwise(F.lit(0)).cast("bigint")
+    counts = cut_lineage(df.sparkSession, seen.groupBy(lag.alias("lag")).agg(F.count(F.lit(1)).alias("cnt")), "lags")
+    total = counts.agg(F.sum("cnt")).first()[0]
+    plan = global_plan(counts, "lag", rows_per_bucket)
+    summed = running(add_bucket(counts, "lag", plan), [], ["lag"], [("upto", "sum", "cnt")], plan)
+    return summed.select("lag", "cnt", (F.col("upto") / F.lit(total).cast("bigint")).alias("share_within"))

@@ -110,3 +110,24 @@ def over_rows_count_avg(
     w = Window.partitionBy(key, BUCKET).orderBy(ts, order).rowsBetween(-preceding, 0)
     out = u.select(order, key, ts, OWN, F.count(F.lit(1)).over(w).alias("cnt"), F.avg(temp).over(w).alias("avg_temp"))
     return out.where(F.col(OWN)).select(order, key, ts, "cnt", "avg_temp")
+
+
+def with_two_before(df: DataFrame, key="id", order="seq", ts="ts", temp="temp", rows_per_bucket: int | None = None) -> DataFrame:
+    """Add to each reading the one before it in event-time order of its key (``middle``) and the one before that
+    (``first``), each as ``(seq, ts, temp)`` or null."""
+    plan = _plan(df, ts, None, rows_per_bucket)
+    u = with_halo(add_bucket(df, ts, plan), [key], [ts, order], 2, plan)
+    w = Window.partitionBy(key, BUCKET).orderBy(ts, order)
+    reading = F.struct(F.col(order).alias("seq"), F.col(ts).alias("ts"), F.col(temp).alias("temp"))
+    out = u.select(*df.columns, OWN, F.lag(reading).over(w).alias("middle"), F.lag(reading, 2).over(w).alias("first"))
+    return out.where(F.col(OWN)).drop(OWN)
+
+
+def spikes(df: DataFrame, threshold: float = 10.0, key="id", temp="temp") -> DataFrame:
+    """``(seq, id, ts, temp, prev_temp, next_temp)`` of each ``middle`` reading from ``with_two_before`` that lies at
+    least ``threshold`` above both its neighbours, or below both."""
+    before, own, after = F.col("first.temp"), F.col("middle.temp"), F.col(temp)
+    # Equal infinities have no difference, so the order is asked for as well.
+    above = lambda a, b: (a > b) & (a - b >= threshold)
+    found = df.where((above(own, before) & above(own, after)) | (above(before, own) & above(after, own)))
+    return found.select("middle.seq", key, "middle.ts", "middle.temp", before.alias("prev_temp"), after.alias("next_temp"))

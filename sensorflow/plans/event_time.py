@@ -67,3 +67,8 @@ def late_window_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
 def longest_rise_per_sensor(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each sensor's longest stretch of valid readings without a fall in temperature."""
     return fold.longest_rise(_valid(spark, base_dir))
+
+
+def event_time_lag_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far valid readings arrive behind event time, to choose a watermark delay that loses few of them."""
+    return lateness.lag_report(_valid(spark, base_dir))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sensorflow.session import work_dir
 from sensorflow.sources.lines import parse_lines
 from sensorflow.sources.tables import table
-from sensorflow.streaming import jobs
+from sensorflow.streaming import event_order, jobs
 from sensorflow.streaming.sources import LINES_SCHEMA, READINGS_SCHEMA, TOPIC_SCHEMA, WORD_LINES_SCHEMA, table_stream
 from sensorflow.operators.words import tokens
 
@@ -111,3 +111,28 @@ def stream_sensor_alerts(spark: SparkSession, base_dir: str, work: str | None =
     stream = table_stream(spark, base_dir, "readings", READINGS_SCHEMA)
     jobs.run_available(jobs.start_sensor_alerts, stream, f"{work}/out", f"{work}/checkpoint")
     return jobs.all_sensor_alerts(spark, f"{work}/out", f"{work}/checkpoint")
+
+
+def silent_sensor_alerts(spark: SparkSession, base_dir: str, work: str | None = None) -> DataFrame:
+    """Sensors not seen again within a minute, and when they came back, from a checkpointed stream."""
+    work = work or work_dir(spark, "silence_alerts")
+    stream = table_stream(spark, base_dir, "readings", READINGS_SCHEMA)
+    jobs.run_available(jobs.start_silence_alerts, stream, f"{work}/out", f"{work}/checkpoint")
+    latest = table(spark, base_dir, "readings").agg(F.max("arrived"))
+    return jobs.all_silence_alerts(spark, f"{work}/out", f"{work}/checkpoint", latest)
+
+
+def stream_late_readings(spark: SparkSession, base_dir: str, work: str | None = None) -> DataFrame:
+    """Readings too late for their 5-second window, parted from the others by a checkpointed stream."""
+    work = work or work_dir(spark, "late_readings")
+    stream = table_stream(spark, base_dir, "readings", READINGS_SCHEMA)
+    jobs.run_available(event_order.start_late_split, stream, f"{work}/out", f"{work}/checkpoint")
+    return spark.read.parquet(f"{work}/out").where("outcome = 'late'").select("seq", "id", "ts", "temp")
+
+
+def event_time_spikes(spark: SparkSession, base_dir: str, work: str | None = None) -> DataFrame:
+    """Readings that stand out by 10 degrees from both neighbours in event-time order, from a checkpointed stream."""
+    work = work or work_dir(spark, "spikes")
+    stream = table_stream(spark, base_dir, "readings", READINGS_SCHEMA)
+    jobs.run_available(event_order.start_spikes, stream, f"{work}/out", f"{work}/checkpoint")
+    return event_order.all_spikes(spark, f"{work}/out")

@@ -19,7 +19,7 @@ from sensorflow.operators.lateness import window_end
 from sensorflow.operators.words import running_token_count
 from sensorflow.sources.lines import parse_lines
 from sensorflow.streaming.keyed_table import KeyedTable
-from sensorflow.streaming.processors import RisingAlert, SensorAlerts
+from sensorflow.streaming.processors import RisingAlert, SensorAlerts, SilenceAlert
 
 
 def wait_until_done(query: StreamingQuery, timeout_s: float | None = None) -> None:
@@ -348,3 +348,28 @@ def all_sensor_alerts(spark: SparkSession, out_dir: str, checkpoint: str) -> Dat
     due = state.where("value.deadline is not null and value.fired = 0")
     nothing = [F.lit(None).cast(kind).alias(c) for c, kind in (("seq", "bigint"), ("prev_temp", "double"), ("temp", "double"))]
     return raised.unionByName(due.select(F.lit("rise").alias("kind"), "key.id", F.timestamp_micros("value.deadline").alias("alert_time"), *nothing))
+
+
+def start_silence_alerts(readings: DataFrame, out_dir: str, checkpoint: str, silence_s: int = 60, clock: str = "arrived",
+                         trigger=None, name=None) -> StreamingQuery:
+    """Alert for each sensor that isn't seen for ``silence_s`` seconds, over a stream in order of arrival.
+
+    Pending timers are kept in the checkpoint, so each alert goes out once, also after a restart.
+    """
+    seen = readings.select("id", clock).withWatermark(clock, "1 millisecond")
+    out = seen.groupBy("id").transformWithStateInPandas(SilenceAlert(silence_s * 1000, clock), SilenceAlert.schema, "append", "EventTime")
+    return _start(out, checkpoint, _per_batch_writer(out_dir), "append", trigger or {"availableNow": True}, name)
+
+
+def all_silence_alerts(spark: SparkSession, out_dir: str, checkpoint: str, until: DataFrame, silence_s: int = 60) -> DataFrame:
+    """``id, last_seen, alert_time, back_at`` of each silence of a finished input.
+
+    Timers that still wait in the checkpoint count if they are due by the one time in ``until``.
+    """
+    raised = spark.read.parquet(out_dir).select("id", "last_seen", "back_at")
+    state = spark.read.format("statestore").option("stateVarName", "seen").load(checkpoint).where("value.reported = 0")
+    last = F.timestamp_micros("value.last_seen")
+    silence = F.make_dt_interval(secs=F.lit(silence_s))
+    due = state.where(last + silence <= F.lit(until.first()[0])).select("key.id", last.alias("last_seen"), F.lit(None).cast("timestamp").alias("back_at"))
+    whole = raised.unionByName(due).groupBy("id", "last_seen").agg(F.max("back_at").alias("back_at"))
+    return whole.select("id", "last_seen", (F.col("last_seen") + silence).alias("alert_time"), "back_at")

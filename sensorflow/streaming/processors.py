@@ -128,3 +128,58 @@ class SensorAlerts(RisingAlert):
             empty = {"seq": pd.array([None] * len(own), "Int64"), "prev_temp": None, "temp": None}
             rows = pd.DataFrame({"kind": "rise", "id": own["id"], "alert_time": own["fire_time"], **empty})
             yield rows.astype({"prev_temp": "Float64", "temp": "Float64"})
+
+
+class SilenceAlert(StatefulProcessor):
+    """Alert when a key isn't seen for ``interval_ms``, and tell when it is back.
+
+    State per key: when it was last seen and whether that silence was reported. Each sighting sets a timer
+    in place of the one before. A row ``alert`` comes once for each silence, with ``back_at`` if that is known by then;
+    else a row ``back`` follows. Run with ``timeMode="EventTime"`` after ``withWatermark`` on the clock.
+    """
+
+    schema = "kind string, id string, last_seen timestamp, back_at timestamp"
+
+    def __init__(self, interval_ms: int = 60_000, clock: str = "arrived"):
+        self.interval_us = interval_ms * 1000
+        self.clock = clock
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.state = handle.getValueState("seen", StructType([StructField("last_seen", LongType()), StructField("reported", LongType())]))
+
+    def _out(self, kind: list[str], key, seen: list[int], back: list[int | None]) -> pd.DataFrame:
+        times = lambda v: pd.to_datetime(pd.Series(v, dtype="Int64"), unit="us", utc=True)
+        return pd.DataFrame({"kind": kind, "id": key[0], "last_seen": times(seen), "back_at": times(back)})
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        # No silence fits between two sightings in the same interval, so the first and last of each are enough.
+        spans = pd.DataFrame({"min": [], "max": []}, dtype="int64")
+        for chunk in rows:
+            at = pd.to_datetime(chunk[self.clock], utc=True).astype("datetime64[us, UTC]").astype("int64")
+            found = at.groupby(at // self.interval_us).agg(["min", "max"])
+            spans = pd.concat([spans, found]).groupby(level=0).agg({"min": "min", "max": "max"})
+        times = sorted({*spans["min"].tolist(), *spans["max"].tolist()})
+        last, reported = self.state.get() if self.state.exists() else (None, 0)
+        if last is not None:
+            times = [last, *[t for t in times if t > last]]
+            if not reported:
+                self.handle.deleteTimer(_timer_ms(last + self.interval_us))
+        if not times:
+            return
+        gaps = [(a, b) for a, b in zip(times, times[1:]) if b - a >= self.interval_us]
+        kinds = ["back" if reported and a == last else "alert" for a, _ in gaps]
+        if times[-1] != last or not reported:
+            self.state.update((times[-1], 0))
+            self.handle.registerTimer(_timer_ms(times[-1] + self.interval_us))
+        if gaps:
+            yield self._out(kinds, key, [a for a, _ in gaps], [b for _, b in gaps])
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        last, reported = self.state.get()
+        if not reported and _timer_ms(last + self.interval_us) == expiredTimerInfo.getExpiryTimeInMs():
+            self.state.update((last, 1))
+            yield self._out(["alert"], key, [last], [None])
+
+    def close(self) -> None:
+        pass

@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from sensorflow.plans import event_time, lines, readings, topics, words
+from sensorflow.plans import event_time, lines, readings, streams, topics, words
 from tests.compare import assert_same_rows, rows_of
 from tests.conftest import data_dir
 
@@ -17,7 +17,7 @@ TABLES = ["readings", "reading_lines", "topic_records", "word_lines", "sensor_te
 
 
 def job(name):
-    for mod in (readings, event_time, lines, topics, words):
+    for mod in (readings, event_time, lines, topics, words, streams):
         fn = getattr(mod, name, None)
         if inspect.isfunction(fn):
             return fn
