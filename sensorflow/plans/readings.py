@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sensorflow.operators import aggregates, alerts, changelog, partitioning, routing, state
 from sensorflow.session import work_dir
-from sensorflow.sinks import payloads, writers
+from sensorflow.sinks import folder_store, payloads, writers
 from sensorflow.sources.tables import readings, table, valid_readings
 
 
@@ -170,13 +170,18 @@ def readings_to_topic_text(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def readings_search_docs(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One search document per valid reading, fields as text, with a stable document id."""
-    return payloads.search_documents(_valid(spark, base_dir)).select("seq", "id", "temperature", "time")
+    """One document per valid reading in search index ``sensor``, fields as text, as the index holds them."""
+    folder = work_dir(spark, "search_index")
+    writers.write_documents(payloads.search_documents(_valid(spark, base_dir)), folder_store.opener(folder))
+    document = F.from_json("value", "seq bigint, id string, temperature string, time string").alias("d")
+    return folder_store.entries(spark, folder, "sensor").select(document).select("d.*")
 
 
 def latest_temp_hash(spark: SparkSession, base_dir: str) -> DataFrame:
-    """``(id, temp_text)``: the hash fields set for each sensor's last-arrived valid reading."""
-    return payloads.hash_fields(aggregates.latest_per_key(_valid(spark, base_dir)))
+    """``(id, temp_text)``: hash ``sensor_temp`` with the temperature of each sensor's last-arrived valid reading."""
+    folder = work_dir(spark, "temperature_hash")
+    writers.write_hash(payloads.hash_fields(aggregates.latest_per_key(_valid(spark, base_dir))), folder_store.opener(folder))
+    return folder_store.entries(spark, folder, "sensor_temp").select(F.col("key").alias("id"), F.col("value").alias("temp_text"))
 
 
 def latest_temp_sql_upsert(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from sensorflow.session import work_dir
 from sensorflow.sources.lines import parse_lines
 from sensorflow.sources.tables import table
-from sensorflow.streaming import event_order, jobs
+from sensorflow.sinks import folder_store
+from sensorflow.streaming import event_order, jobs, stores
+from sensorflow.streaming.keyed_table import KeyedTable
 from sensorflow.streaming.sources import LINES_SCHEMA, READINGS_SCHEMA, TOPIC_SCHEMA, WORD_LINES_SCHEMA, table_stream
 from sensorflow.operators.words import tokens
 
@@ -136,3 +138,34 @@ def event_time_spikes(spark: SparkSession, base_dir: str, work: str | None = Non
     stream = table_stream(spark, base_dir, "readings", READINGS_SCHEMA)
     jobs.run_available(event_order.start_spikes, stream, f"{work}/out", f"{work}/checkpoint")
     return event_order.all_spikes(spark, f"{work}/out")
+
+
+def line_stores(spark: SparkSession, base_dir: str, work: str) -> dict[str, stores.Store]:
+    """The temperature hash, the SQL table and the search index as shared folders below ``work``."""
+    client = lambda batch_id: folder_store.opener(f"{work}/stores", batch_id)
+    table_now = KeyedTable(spark, f"{work}/sensor_temp", ["id"])
+    return {
+        "hash": stores.hash_store(client),
+        "sql": stores.table_store(table_now, table(spark, base_dir, "sensor_temp")),
+        "index": stores.index_store(client),
+    }
+
+
+def lines_to_stores(spark: SparkSession, base_dir: str, work: str | None = None) -> DataFrame:
+    """What hash, SQL table and search index hold after one checkpointed stream over all raw lines.
+
+    ``(store, id, line_id, ts, temp)``. The hash keeps no line, so its lines are looked up in the index.
+    """
+    work = work or work_dir(spark, "line_stores")
+    lines = table_stream(spark, base_dir, "reading_lines", LINES_SCHEMA)
+    jobs.run_available(stores.start_line_stores, lines, line_stores(spark, base_dir, work), f"{work}/out", f"{work}/checkpoint")
+    document = F.from_json("value", "line_id bigint, id string, time string, temperature string").alias("d")
+    documents = folder_store.entries(spark, f"{work}/stores", "sensor").select(document).select(
+        "d.id", "d.line_id", F.col("d.time").cast("bigint").alias("ts"), F.col("d.temperature").cast("double").alias("temp"))
+    fields = folder_store.entries(spark, f"{work}/stores", "sensor_temp").select(F.col("key").alias("id"), F.col("value").cast("double").alias("temp"))
+    fields = fields.join(stores.latest_lines(documents).drop("temp"), "id", "left")
+    result = documents.withColumn("store", F.lit("index")).unionByName(fields.withColumn("store", F.lit("hash")))
+    rows = KeyedTable(spark, f"{work}/sensor_temp", ["id"]).rows()
+    if rows is not None:
+        result = result.unionByName(rows.withColumn("store", F.lit("sql")))
+    return result.select("store", "id", "line_id", "ts", "temp")

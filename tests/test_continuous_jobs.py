@@ -7,11 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from sensorflow.operators import alerts
+from sensorflow.plans import event_time, streams
 from sensorflow.sources.tables import table
 from sensorflow.sources.topics import csv_readings
 from sensorflow.streaming import jobs
 from sensorflow.streaming.keyed_table import KeyedTable
-from sensorflow.streaming.sources import READINGS_SCHEMA, TOPIC_SCHEMA, landing_folder
+from sensorflow.streaming.sources import LINES_SCHEMA, READINGS_SCHEMA, TOPIC_SCHEMA, landing_folder, table_stream
+from sensorflow.streaming.stores import start_line_stores
 from tests.compare import assert_same_rows, rows_of
 from tests.conftest import data_dir
 
@@ -77,3 +79,49 @@ def test_a_batch_rewrites_only_the_buckets_of_its_keys(spark, scratch):
     assert {(r.id, r.n) for r in keyed.rows().collect()} == {(str(i), i + 100 * (i == 7)) for i in range(200)} | {("x", 1), (None, 6)}
     assert spark.read.parquet(f"{scratch}/table/batch_id=1").select("bucket").distinct().count() <= 3
     assert keyed.merge(frame([]), 2, added).count() == 0
+
+
+@pytest.mark.parametrize("job, name, order", [
+    (streams.silent_sensor_alerts, "readings", "seq"), (streams.event_time_spikes, "readings", "seq"),
+    (streams.stream_late_readings, "readings", "seq"), (streams.lines_to_stores, "reading_lines", "line_id"),
+])
+def test_stops_change_no_result(spark, scratch, job, name, order):
+    """The table lands in parts, and the job stops after each."""
+    rows = table(spark, data_dir("sf0.001"), name)
+    os.makedirs(f"{scratch}/in")
+    os.symlink(f"{data_dir('sf0.001')}/sensor_temp.parquet", f"{scratch}/in/sensor_temp.parquet")
+    cuts = [float("-inf"), *rows.approxQuantile(order, [0.1, 0.4, 0.41, 0.8], 0), float("inf")]
+    for low, high in zip(cuts, cuts[1:]):
+        land(rows.where((F.col(order) > low) & (F.col(order) <= high)), F.col(order), f"{scratch}/in/{name}.parquet", 1)
+        got = job(spark, f"{scratch}/in", f"{scratch}/work")
+    assert_same_rows(rows_of(got.collect()), rows_of(job(spark, data_dir("sf0.001")).collect()))
+
+
+def test_every_reading_is_accepted_or_late(spark, scratch):
+    streams.stream_late_readings(spark, data_dir("sf0.001"), scratch)
+    status = event_time.late_status_per_reading(spark, data_dir("sf0.001"))
+    got = spark.read.parquet(f"{scratch}/out").select("seq", "id", "ts", "window_end", "status")
+    assert_same_rows(rows_of(got.collect()), rows_of(status.collect()))
+
+
+def test_a_batch_that_failed_between_two_stores_goes_on_with_the_second(spark, scratch):
+    written = []
+    keep = streams.line_stores(spark, data_dir("sf0.001"), scratch)
+    down = {"sql": True}
+
+    def counted(name):
+        def write(readings, batch_id):
+            if down.pop(name, False):
+                raise ConnectionError(name)
+            written.append(name)
+            keep[name](readings, batch_id)
+        return write
+
+    lines = table_stream(spark, data_dir("sf0.001"), "reading_lines", LINES_SCHEMA)
+    watched = {name: counted(name) for name in keep}
+    with pytest.raises(Exception, match="ConnectionError"):
+        jobs.run_available(start_line_stores, lines, watched, f"{scratch}/out", f"{scratch}/checkpoint")
+    jobs.run_available(start_line_stores, lines, watched, f"{scratch}/out", f"{scratch}/checkpoint")
+    assert written == ["hash", "sql", "index"]
+    got = streams.lines_to_stores(spark, data_dir("sf0.001"), scratch)
+    assert_same_rows(rows_of(got.collect()), rows_of(streams.lines_to_stores(spark, data_dir("sf0.001")).collect()))
