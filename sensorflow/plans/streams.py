@@ -84,8 +84,7 @@ def lines_jump_alerts_upsert(spark: SparkSession, base_dir: str, work: str | Non
 
 def lines_upserted_table(spark: SparkSession, work: str) -> DataFrame:
     """``sensor_temp`` as the last run of ``lines_jump_alerts_upsert`` left it."""
-    snap = jobs.latest_snapshot(spark, f"{work}/sensor_temp")
-    return snap.select("id", "temp")
+    return KeyedTable(spark, f"{work}/sensor_temp", ["id"]).rows().select("id", "temp")
 
 
 def topic_counts_index_upsert(spark: SparkSession, base_dir: str, work: str | None = None) -> DataFrame:

@@ -17,6 +17,8 @@ from pyspark.sql.streaming import StreamingQuery
 from sensorflow.operators.alerts import jump_alerts
 from sensorflow.operators.lateness import window_end
 from sensorflow.operators.words import running_token_count
+from sensorflow.sinks import folder_store
+from sensorflow.sinks.writers import write_documents
 from sensorflow.sources.lines import parse_lines
 from sensorflow.streaming.keyed_table import KeyedTable
 from sensorflow.streaming.processors import RisingAlert, SensorAlerts, SilenceAlert
@@ -107,21 +109,19 @@ def start_late_windows(
 def start_running_word_count(tokens: DataFrame, out_dir: str, checkpoint: str, trigger=None, name=None) -> StreamingQuery:
     """Running count per word over a token stream ``(line_id, pos, word)``.
 
-    A batch counts its own tokens and adds each word's total of earlier batches, which is kept beside
-    ``out_dir``. A replayed batch rewrites both.
+    A batch counts its own tokens and adds each word's total of earlier batches, which a keyed table beside
+    ``out_dir`` holds. A replayed batch rewrites both.
     """
-    totals_dir = f"{out_dir}-totals"
-
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         counted = running_token_count(batch)
         totals = batch.groupBy("word").agg(F.count(F.lit(1)).alias("total"))
-        before = _latest_snapshot(batch.sparkSession, totals_dir, before=batch_id)
+        table = KeyedTable(batch.sparkSession, f"{out_dir}-totals", ["word"])
+        before = table.near(totals, batch_id)
         if before is not None:
             counted = counted.join(before, "word", "left").withColumn("cnt", F.col("cnt") + F.coalesce("total", F.lit(0)))
-            totals = before.unionByName(totals).groupBy("word").agg(F.sum("total").alias("total"))
         counted.select("line_id", "pos", "word", "cnt").write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
-        totals.write.mode("overwrite").parquet(f"{totals_dir}/batch_id={batch_id}")
+        table.merge(totals, batch_id, lambda rows: rows.groupBy("word").agg(F.sum("total").alias("total")))
         batch.unpersist()
 
     return _start(tokens, checkpoint, write, "append", trigger or {"availableNow": True}, name)
@@ -131,44 +131,40 @@ def start_jump_alerts(readings: DataFrame, out_dir: str, checkpoint: str, order:
                       trigger=None, name=None) -> StreamingQuery:
     """Jump alerts per sensor over a reading stream that delivers each sensor's readings in ``order``.
 
-    Each sensor's last reading is kept beside ``out_dir`` and goes before those of the next batch. A
+    A keyed table beside ``out_dir`` holds each sensor's last reading, which goes before those of the next batch. A
     replayed batch rewrites both.
     """
-    last_dir = f"{out_dir}-last"
+    latest = lambda rows: rows.groupBy("id").agg(F.max(order).alias(order), F.max_by("temp", order).alias("temp")).select(order, "id", "temp")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(order, "id", "temp")
-        before = _latest_snapshot(batch.sparkSession, last_dir, before=batch_id)
-        rows = (rows if before is None else rows.unionByName(before)).persist()
+        own = batch.select(order, "id", "temp").persist()
+        table = KeyedTable(batch.sparkSession, f"{out_dir}-last", ["id"])
+        before = table.near(own, batch_id)
         # A sensor's carried reading comes first, so it raises no alert again.
-        jump_alerts(rows, threshold, order=order).write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
-        last = rows.groupBy("id").agg(F.max(order).alias(order), F.max_by("temp", order).alias("temp"))
-        last.write.mode("overwrite").parquet(f"{last_dir}/batch_id={batch_id}")
-        rows.unpersist()
+        jump_alerts(own if before is None else own.unionByName(before), threshold, order=order).write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+        table.merge(latest(own), batch_id, latest)
+        own.unpersist()
 
     return _start(readings, checkpoint, write, "append", trigger or {"availableNow": True}, name)
 
 
 def start_latest_upsert(readings: DataFrame, table_dir: str, checkpoint: str, order: str = "seq",
                         initial: DataFrame | None = None, trigger=None, name=None) -> StreamingQuery:
-    """Keep a keyed snapshot table ``(id, temp, order)`` current with the latest reading per id.
+    """Keep a keyed table ``(id, temp, order)`` current with the latest reading per id.
 
-    Each batch merges its latest rows into the snapshot by id (the higher ``order`` wins) and
-    writes the merged table as that batch's snapshot folder; replaying a batch rewrites the same
-    snapshot, so the table is unchanged by replays. ``initial`` ``(id, temp)`` is the table's
-    content before the first batch; its rows lose to any reading of the same id.
+    Each batch merges its latest readings into the buckets of their ids (the higher ``order`` wins); a replayed
+    batch leaves the same table. ``initial`` ``(id, temp)`` is the content before the first batch; its rows lose to
+    any reading of the same id.
     """
+    def latest(rows: DataFrame) -> DataFrame:
+        best = rows.groupBy("id").agg(F.max(F.struct(F.col(order).alias("o"), F.col("temp").alias("t"))).alias("_m"))
+        return best.select("id", F.col("_m.o").alias(order), F.col("_m.t").alias("temp"))
+
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        latest = batch.groupBy("id").agg(F.max(F.struct(F.col(order).alias("o"), F.col("temp").alias("t"))).alias("_m"))
-        latest = latest.select("id", F.col("_m.o").alias(order), F.col("_m.t").alias("temp"))
-        prev = _latest_snapshot(spark, table_dir, before=batch_id)
-        if prev is None and initial is not None:
-            prev = initial.select("id", F.lit(None).cast("bigint").alias(order), "temp")
-        merged = latest if prev is None else prev.unionByName(latest).groupBy("id").agg(
-            F.max(F.struct(F.col(order).alias("o"), F.col("temp").alias("t"))).alias("_m")
-        ).select("id", F.col("_m.o").alias(order), F.col("_m.t").alias("temp"))
-        merged.write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
+        table = KeyedTable(batch.sparkSession, table_dir, ["id"])
+        if initial is not None and table.rows(before=0) is None:
+            table.merge(initial.select("id", F.lit(None).cast("bigint").alias(order), "temp"), -1, latest)
+        table.merge(latest(batch), batch_id, latest)
 
     return _start(readings, checkpoint, merge, "append", trigger or {"availableNow": True}, name)
 
@@ -209,7 +205,7 @@ def poll_progress(query: StreamingQuery, rows: int, timeout_s: float = 120.0) ->
 
 
 def latest_snapshot(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """The newest complete snapshot written by ``start_latest_upsert``."""
+    """The newest complete batch folder below ``table_dir``."""
     return _latest_snapshot(spark, table_dir, before=1 << 62)
 
 
@@ -242,11 +238,13 @@ def start_topic_text(records: DataFrame, out_dir: str, checkpoint: str, topic_na
 
 
 def start_topic_counts(records: DataFrame, out_dir: str, checkpoint: str, topic_name: str = "sensor",
-                       trigger=None, name=None) -> StreamingQuery:
+                       open_client=None, trigger=None, name=None) -> StreamingQuery:
     """Count parsed CSV readings per sensor from a topic, each record once, continuously.
 
-    Each batch first stores the coordinates of its new records, then the documents ``(id, count)`` it
-    changed, with the counts of earlier batches added. A replayed batch rewrites both.
+    Each batch stores the coordinates of its new records (``accepted``), adds its counts to those of earlier batches
+    in a keyed table (``counts``) and writes a document for each sensor it changed to index ``sensor``. ``open_client``
+    takes the batch's number and gives the function that opens a task's connection; by default the index is the folder
+    ``stores``. A replayed batch rewrites all three.
     """
     from sensorflow.sources.topics import parse_csv_values
 
@@ -256,23 +254,18 @@ def start_topic_counts(records: DataFrame, out_dir: str, checkpoint: str, topic_
         own.select(*COORDINATES, "value").write.mode("overwrite").parquet(f"{out_dir}/accepted/batch_id={batch_id}")
         own = spark.read.parquet(f"{out_dir}/accepted/batch_id={batch_id}")
         counts = parse_csv_values(own).where(F.col("reason").isNull()).groupBy("id").agg(F.count(F.lit(1)).alias("count"))
-        if _latest_snapshot(spark, f"{out_dir}/documents", before=batch_id) is not None:
-            before = spark.read.parquet(f"{out_dir}/documents").where(F.col("batch_id") < batch_id)
-            before = before.groupBy("id").agg(F.max("count").alias("_before"))
-            counts = counts.join(before, "id", "left").select("id", (F.col("count") + F.coalesce("_before", F.lit(0))).alias("count"))
-        counts.write.mode("overwrite").parquet(f"{out_dir}/documents/batch_id={batch_id}")
+        table = KeyedTable(spark, f"{out_dir}/counts", ["id"])
+        changed = table.merge(counts, batch_id, lambda rows: rows.groupBy("id").agg(F.sum("count").alias("count")))
+        client = open_client(batch_id) if open_client else folder_store.opener(f"{out_dir}/stores", batch_id)
+        write_documents(changed, client, "sensor", "id")
 
     return _start(records, checkpoint, write, "append", trigger or {"availableNow": True}, name)
 
 
 def final_documents(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The index content after all batches: per id, the document from its latest batch."""
-    return (
-        spark.read.parquet(f"{out_dir}/documents")
-        .groupBy("id")
-        .agg(F.max(F.struct("batch_id", "count")).alias("_m"))
-        .select("id", F.col("_m.count").alias("count"))
-    )
+    """``(id, count)`` as the documents of the index in ``out_dir`` tell them."""
+    count = F.from_json("value", "count bigint")["count"]
+    return folder_store.entries(spark, f"{out_dir}/stores", "sensor").select(F.col("key").alias("id"), count.alias("count"))
 
 
 def start_rising_alerts(readings: DataFrame, out_dir: str, checkpoint: str, interval_s: int = 10, clock: str = "arrived",

@@ -40,18 +40,25 @@ class KeyedTable:
         paths = [path for bucket, path in self._versions(before).items() if buckets is None or bucket in buckets]
         return self.spark.read.parquet(*paths) if paths else None
 
+    def _bucket(self):
+        return F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
+
+    def near(self, rows: DataFrame, before: int) -> DataFrame | None:
+        """The content before a batch of the buckets that the keys of ``rows`` fall into."""
+        return self.rows(before, {r.bucket for r in rows.select(self._bucket().alias("bucket")).distinct().collect()})
+
     def merge(self, changes: DataFrame, batch_id: int, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Put ``changes`` into the table as batch ``batch_id`` and return the new rows of their keys.
 
         ``combine`` takes old and new rows together, with the columns of the table, and leaves one for each key.
         """
-        changes = changes.withColumn("bucket", F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")).persist()
+        changes = changes.withColumn("bucket", self._bucket()).persist()
         touched = {r.bucket for r in changes.select("bucket").distinct().collect()}
         old = self.rows(batch_id, touched)
         whole = changes.drop("bucket") if old is None else old.unionByName(changes.drop("bucket"))
         path = f"{self.folder}/batch_id={batch_id}"
-        bucket = F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
-        combine(whole).withColumn("bucket", bucket).write.partitionBy("bucket").mode("overwrite").parquet(path)
+        # One task and file for each bucket; buckets hold about as many keys each.
+        combine(whole).withColumn("bucket", self._bucket()).repartition("bucket").write.partitionBy("bucket").mode("overwrite").parquet(path)
         same = [F.col(f"_{k}").eqNullSafe(F.col(k)) for k in self.keys]
         keys = changes.select(*[F.col(k).alias(f"_{k}") for k in self.keys]).distinct()
         # Only written files are read from here on.

@@ -30,13 +30,14 @@ def landing_folder(
     return reader.parquet(folder)
 
 
-def table_stream(spark: SparkSession, base_dir: str, name: str, schema: str) -> DataFrame:
+def table_stream(spark: SparkSession, base_dir: str, name: str, schema: str, max_files_per_trigger: int = 1000) -> DataFrame:
     """A stored table, a single file or a folder of files, read as a stream from its start.
 
+    ``max_files_per_trigger`` keeps a first run over a large table from taking all of it as one micro-batch.
     Sets the session up first, since stateful processors need its state store.
     """
     # A source needs a folder or a pattern; this pattern matches the table alone.
-    return landing_folder(configure(spark), f"{base_dir.rstrip('/')}/{name}.parque[t]", schema)
+    return landing_folder(configure(spark), f"{base_dir.rstrip('/')}/{name}.parque[t]", schema, max_files_per_trigger=max_files_per_trigger)
 
 
 def kafka_topic(spark: SparkSession, bootstrap_servers: str, topic: str, starting_offsets: str = "latest") -> DataFrame:
