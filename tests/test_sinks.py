@@ -7,8 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from sensorflow.functions.text import number_text
-from sensorflow.sinks import payloads, writers
+from sensorflow.plans import readings
+from sensorflow.sinks import folder_store, payloads, writers
 from sensorflow.sources.lines import ingest_lines
+from sensorflow.sources.tables import readings as read_readings
+from sensorflow.sources.tables import valid_readings
 from tests.conftest import data_dir
 
 
@@ -153,3 +156,24 @@ def test_merge_statement_updates_and_inserts():
         con.execute(writers.upsert_statement("t", "s", "id", "temp"))
         assert con.execute("FROM t ORDER BY id").fetchall() == [("a", 2), ("b", 3)]
     assert "ON DUPLICATE KEY UPDATE temp" in writers.upsert_statement("t", "s", "id", "temp", mysql=True)
+
+
+def test_hash_and_index_hold_what_was_written(spark):
+    base = data_dir("sf0.001")
+    valid = valid_readings(read_readings(spark, base))
+    latest = {r.id: r.temp for r in valid.groupBy("id").agg(F.max_by("temp", "seq").alias("temp")).collect()}
+    got = readings.latest_temp_hash(spark, base).collect()
+    assert len(got) == len(latest) and {r.id: float(r.temp_text) for r in got} == latest
+    documents = {tuple(r) for r in readings.readings_search_docs(spark, base).collect()}
+    assert {(s, i, float(t), int(at)) for s, i, t, at in documents} == {(r.seq, r.id, r.temp, r.ts) for r in valid.collect()}
+
+
+def test_a_later_version_of_an_entry_counts(spark, scratch):
+    for version, text in ((2, "new"), (1, "old")):
+        client = folder_store.opener(scratch, version)()
+        client.hset_many("names", {"a,\n\"é": text})
+        client.close()
+    unfinished = folder_store.opener(scratch, 3)()
+    unfinished.hset_many("names", {"b": "never closed"})
+    assert [tuple(r) for r in folder_store.entries(spark, scratch, "names").collect()] == [("a,\n\"é", "new")]
+    assert folder_store.entries(spark, scratch, "none").count() == 0
