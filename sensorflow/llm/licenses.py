@@ -2,7 +2,7 @@
 
 A text holds a notice when a stretch of it, about as long as the notice, has at least the share
 ``containment`` of the notice's distinct words; line breaks don't matter. Texts are cut into overlapping
-blocks, so that every stretch lies whole in one. The join orders words by their frequency in a sample,
+blocks, so that every stretch lies whole in one. The join orders words by the number of texts that hold them,
 rarest first. A block that qualifies must share one of the notice's first words (prefix filter), have
 enough known words (length filter) and enough left after the shared one (positional filter); what remains
 is checked stretch by stretch.
@@ -17,8 +17,6 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .texts import bounded_sample
-
 #: What stands between words, letter case aside.
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
@@ -39,8 +37,6 @@ NOTICES = (
 
 #: A stretch may be so many times as long as the notice, for words put in between.
 SLACK = 1.25
-#: Rows whose words are counted to tell rare words from common ones.
-SAMPLE_ROWS = 4000
 
 
 def lowered(text: Column) -> Column:
@@ -87,6 +83,14 @@ def _blocks(text: Column, step: int) -> Column:
     return F.flatten(F.transform(F.array(F.filter(F.split(F.lower(text), BETWEEN_WORDS), lambda w: w != "")), cut))
 
 
+def texts_with(docs: DataFrame, known: list[str]) -> dict[str, int]:
+    """In how many texts of ``docs`` each of the ``known`` words stands, counted over all of them."""
+    held = F.array_intersect(F.lit(known), F.split(F.lower("text"), BETWEEN_WORDS))
+    # One row per known word at most.
+    counts = docs.select(F.explode(held).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n")).collect()
+    return dict.fromkeys(known, 0) | {r["word"]: r["n"] for r in counts}
+
+
 def held_notices(docs: DataFrame, notices=NOTICES, containment: float = 0.8) -> DataFrame:
     """Every notice that a text of ``docs (doc_id, text)`` holds: ``doc_id``, ``label`` and the largest
     ``share`` of the notice's words in one stretch."""
@@ -96,19 +100,16 @@ def held_notices(docs: DataFrame, notices=NOTICES, containment: float = 0.8) ->
     needed = [math.ceil(containment * len(words) - 1e-9) for _, words, _ in sets]
     step = max(length for _, _, length in sets)
 
-    def blocks(rows: DataFrame, known: list[str]) -> DataFrame:
-        cut = rows.where(F.col("text").isNotNull()).select("doc_id", F.explode(_blocks(F.col("text"), step)).alias("_block"))
-        return cut.withColumn("_own", F.array_intersect(F.lit(known), "_block"))
-
-    # One row per known word at most.
-    often = {r["w"]: r["n"] for r in blocks(bounded_sample(docs, SAMPLE_ROWS), known).select(F.explode("_own").alias("w")).groupBy("w").agg(F.count(F.lit(1)).alias("n")).collect()}
-    order = sorted(known, key=lambda w: (often.get(w, 0), w))
+    often = texts_with(docs, known)
+    order = sorted(known, key=lambda w: (often[w], w))
     index = []
     for i, ((label, words, length), n) in enumerate(zip(sets, needed)):
         ranked = [w for w in order if w in words]
         index += [(w, i, label, length, n, len(ranked) - at, ranked) for at, w in enumerate(ranked[: len(ranked) - n + 1])]
     index = docs.sparkSession.createDataFrame(index, "word string, notice int, label string, length int, needed int, rest int, words array<string>")
-    hits = blocks(docs, order).where(F.size("_own") >= min(needed)).select("*", F.posexplode("_own").alias("_at", "word")).join(F.broadcast(index), "word")
+    blocks = docs.where(F.col("text").isNotNull()).select("doc_id", F.explode(_blocks(F.col("text"), step)).alias("_block"))
+    blocks = blocks.withColumn("_own", F.array_intersect(F.lit(order), "_block"))
+    hits = blocks.where(F.size("_own") >= min(needed)).select("*", F.posexplode("_own").alias("_at", "word")).join(F.broadcast(index), "word")
     hits = hits.where((F.col("rest") >= F.col("needed")) & (F.size("_own") - F.col("_at") >= F.col("needed")))
     hits = hits.where(F.size(F.array_intersect("_own", "words")) >= F.col("needed"))
     starts = F.sequence(F.lit(1), F.greatest(F.size("_block") - F.col("length") + 1, F.lit(1)), F.lit(1))

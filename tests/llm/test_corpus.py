@@ -185,6 +185,11 @@ def test_notice_join_equals_comparing_all_lines(spark):
     assert {(r.doc_id, r.label) for r in licenses.held_notices(frame(spark, lines)).collect()} == want
 
 
+def test_words_of_notices_are_counted_in_every_text(spark):
+    texts = ["Software, software"] * 6000 + ["the software", "granted", None, ""]
+    assert licenses.texts_with(frame(spark, texts), ["granted", "hereby", "software"]) == {"granted": 1, "hereby": 0, "software": 6001}
+
+
 def test_notices_are_found_across_lines_and_not_in_scattered_words(spark):
     wrapped, scattered = [], []
     for _, text in licenses.NOTICES:
