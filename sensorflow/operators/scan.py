@@ -11,7 +11,8 @@ order column into ranges ("buckets") and partition by ``(key, bucket)`` instead:
   look-back frame of ``n`` rows sees exactly what it would see over the whole history.
 
 Ranges end at quantiles of the order column, so they hold about as many rows each however its values are
-spread, and no task grows with a key's size.
+spread, and no task grows with a key's size. The number of tasks follows the number of ranges, so each
+one sorts about as many rows however large the input is.
 When the whole input fits in one bucket, the helpers fall back to the plain window, which is the
 cheapest plan for small inputs.
 """
@@ -39,6 +40,14 @@ class BucketPlan:
     def multi(self) -> bool:
         return bool(self.cuts)
 
+    def spread(self, df: DataFrame, *by: str) -> DataFrame:
+        """``df`` dealt out by the columns ``by``, over two partitions for each range at least."""
+        if not self.multi:
+            return df
+        # With fewer partitions than the session's own number, a later join would deal the rows out again.
+        usual = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return df.repartition(max(usual, 2 * (len(self.cuts) + 1)), *by)
+
 
 def plan_buckets(
     df: DataFrame, order: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET, min_buckets: int = 1
@@ -140,12 +149,13 @@ def running(
             for name, kind, _, _ in specs
         }
         return df.select("*", *[fill[name].alias(name) for name, _, _, _ in specs])
+    rows = plan.spread(df, *part)
     totals = df.groupBy(*part).agg(*[_bucket_total(k, e).alias(f"_t_{n}") for n, k, e, _ in specs])
     w_carry = (Window.partitionBy(*keys) if keys else Window).orderBy(bucket).rowsBetween(
         Window.unboundedPreceding, -1
     )
     carry = totals.select(*part, *[_carry_total(k, F.col(f"_t_{n}"), w_carry).alias(f"_c_{n}") for n, k, _, _ in specs])
-    joined = df.join(carry, on=part, how="left")
+    joined = rows.join(carry, on=part, how="left")
     return joined.select(
         *[F.col(c) for c in df.columns],
         *[_combine(k, inside[n], F.col(f"_c_{n}")).alias(n) for n, k, _, _ in specs],

@@ -3,12 +3,13 @@
 import random
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from sensorflow.functions.text import split_dropping_trailing
-from sensorflow.operators import lateness, windows
+from sensorflow.operators import changelog, lateness, windows
 from sensorflow.operators.scan import add_bucket, plan_buckets
-from tests.compare import rows_of
+from tests.compare import assert_same_rows, rows_of
 
 LOWEST, HIGHEST = -(1 << 63), (1 << 63) - 1
 
@@ -38,3 +39,13 @@ def test_fields_before_a_line_break_are_kept(spark):
     df = spark.createDataFrame([(t,) for t in texts], "value string")
     got = [r[0] for r in df.select(split_dropping_trailing(F.col("value"), ",")).collect()]
     assert got == [["s", "1", "2", "", "\r"], ["s", "1", "", "\n"], ["s", "1"], ["", "", "\r\n"], []]
+
+
+@pytest.mark.parametrize("job", [
+    changelog.retract_count_avg,
+])
+def test_tasks_follow_the_number_of_ranges(spark, job):
+    df = spark.range(600).selectExpr("id AS seq", "concat('s', id % 3) AS id", "id AS ts", "cast(id * 7 % 11 AS double) AS temp", "timestamp_seconds(id) AS arrived")
+    cut = job(df, rows_per_bucket=50)
+    assert cut.rdd.getNumPartitions() >= 12
+    assert_same_rows(rows_of(cut.collect()), rows_of(job(df).collect()))
