@@ -24,6 +24,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 BUCKET = "_bkt"
 OWN = "_own"
@@ -150,7 +151,9 @@ def running(
         }
         return df.select("*", *[fill[name].alias(name) for name, _, _, _ in specs])
     rows = plan.spread(df, *part)
-    totals = df.groupBy(*part).agg(*[_bucket_total(k, e).alias(f"_t_{n}") for n, k, e, _ in specs])
+    # Structs are aggregated by sorting, which needs rows in bounded partitions.
+    sorts = any(isinstance(f.dataType, StructType) for f in df.select(*[e.alias(n) for n, _, e, _ in specs]).schema)
+    totals = (rows if sorts else df).groupBy(*part).agg(*[_bucket_total(k, e).alias(f"_t_{n}") for n, k, e, _ in specs])
     w_carry = (Window.partitionBy(*keys) if keys else Window).orderBy(bucket).rowsBetween(
         Window.unboundedPreceding, -1
     )
