@@ -34,7 +34,7 @@ def jump_alerts(df, threshold: float = JUMP_THRESHOLD, key="id", order="seq", te
     return p.where(F.abs(F.col(temp) - F.col("prev_temp")) >= F.lit(threshold)).select(order, key, "prev_temp", temp)
 
 
-def rising_alerts(
+def rises(
     df,
     interval_seconds: int = RISE_INTERVAL_SECONDS,
     key="id",
@@ -44,36 +44,55 @@ def rising_alerts(
     initial_last: float = RISE_INITIAL_LAST,
     plan=None,
     rows_per_bucket=None,
+    since: str | None = None,
 ) -> DataFrame:
-    """``(id, fire_time)`` each time a rise is followed by ``interval_seconds`` without a fall.
+    """``(id, fire_time, fall_time)``: the deadline of each run of readings without a fall that has a rise, and
+    when a fall ended the run (null if none did).
 
-    A strict rise with no pending deadline sets one at ``clock + interval``; a strict fall
-    clears it; an equal value does nothing. A deadline fires once, before any reading at or after
-    it, and stays set until the next fall, so each run of non-falling readings alerts at most
-    once; a deadline still pending at the end of input fires too.
+    Falls cut each sensor's readings into runs (numbered by a running count of falls). A run's deadline is
+    its first rise plus the interval. Runs are joined to their successor by number, so no sensor's history
+    is gathered in one place.
 
-    Set-wise: falls cut each sensor's readings into runs (numbered by a running count of falls).
-    A run's deadline is its first rise plus the interval, and it fires unless the next run starts
-    before the deadline. Runs are joined to their successor by number, so no sensor's history is
-    gathered in one place.
+    ``since`` names a column ``struct<rise: timestamp>`` by which a sensor's first row can stand for all its readings
+    so far: the row has the last of them, and ``rise`` the first rise of the run that goes on. Other rows have null.
     """
     plan = _plan(df, order, plan, rows_per_bucket)
     p = with_previous(df, key, order, temp, plan=plan)
     last = F.coalesce(F.col("prev_temp"), F.lit(initial_last))
-    p = p.withColumn("_fall", F.col(temp) < last).withColumn("_rise", F.col(temp) > last)
+    own = F.col(since).isNull() if since else F.lit(True)
+    rise = F.when(own & (F.col(temp) > last), F.col(clock))
+    p = p.select(key, order, clock, (own & (F.col(temp) < last)).alias("_fall"), (F.coalesce(F.col(since)["rise"], rise) if since else rise).alias("_rise"))
     runs = running(add_bucket(p, order, plan), [key], [order], [("run", "count", F.when(F.col("_fall"), F.lit(1)))], plan)
-    per_run = runs.groupBy(key, "run").agg(
-        F.min(F.when(F.col("_rise"), F.col(clock))).alias("_first_rise"),
-        F.min(F.col(clock)).alias("_start"),
-    )
-    deadline = per_run.where(F.col("_first_rise").isNotNull()).select(
-        key, "run", (F.col("_first_rise") + F.make_dt_interval(secs=F.lit(interval_seconds))).alias("fire_time")
+    first = [F.min("_rise").alias("_rise"), F.min(clock).alias(clock)]
+    # Runs are made small where their rows lie before they are dealt out.
+    per_run = plan.spread(runs.groupBy(key, BUCKET, "run").agg(*first), key, "run").groupBy(key, "run").agg(*first)
+    deadline = per_run.where(F.col("_rise").isNotNull()).select(
+        key, "run", (F.col("_rise") + F.make_dt_interval(secs=F.lit(interval_seconds))).alias("fire_time")
     )
-    nxt = per_run.select(key, (F.col("run") - 1).alias("run"), F.col("_start").alias("_next_start"))
-    fired = deadline.join(nxt, on=[key, "run"], how="left").where(
-        F.col("_next_start").isNull() | (F.col("_next_start") >= F.col("fire_time"))
-    )
-    return fired.select(key, "fire_time")
+    following = plan.spread(per_run.select(key, (F.col("run") - 1).alias("run"), F.col(clock).alias("fall_time")), key, "run")
+    return deadline.join(following, on=[key, "run"], how="left").select(key, "fire_time", "fall_time")
+
+
+def rising_alerts(
+    df,
+    interval_seconds: int = RISE_INTERVAL_SECONDS,
+    key="id",
+    order="seq",
+    temp="temp",
+    clock="arrived",
+    initial_last: float = RISE_INITIAL_LAST,
+    plan=None,
+    rows_per_bucket=None,
+) -> DataFrame:
+    """``(id, fire_time)`` each time a rise is followed by ``interval_seconds`` without a fall.
+
+    A strict rise with no pending deadline sets one at ``clock + interval``; a strict fall
+    clears it; an equal value does nothing. A deadline fires once, before any reading at or after
+    it, and stays set until the next fall, so each run of non-falling readings alerts at most
+    once; a deadline still pending at the end of input fires too.
+    """
+    found = rises(df, interval_seconds, key, order, temp, clock, initial_last, plan, rows_per_bucket)
+    return found.where(F.col("fall_time").isNull() | (F.col("fall_time") >= F.col("fire_time"))).select(key, "fire_time")
 
 
 def id_length_timers(df, key="id", order="seq", clock="arrived", delay_seconds: int = 1) -> DataFrame:

@@ -189,7 +189,7 @@ def with_halo(
         *part, F.row_number().over((Window.partitionBy(*keys) if keys else Window).orderBy(bucket)).alias("_bi")
     )
     w_desc = Window.partitionBy(*part).orderBy(*[F.col(o).desc() for o in order])
-    tails = df.withColumn("_rd", F.row_number().over(w_desc)).where(F.col("_rd") <= n).drop("_rd")
+    tails = plan.spread(df, *part).withColumn("_rd", F.row_number().over(w_desc)).where(F.col("_rd") <= n).drop("_rd")
     tails = (
         tails.join(idx, on=part)
         .withColumn("_d", F.explode(F.sequence(F.lit(1), F.lit(n))))
@@ -199,4 +199,4 @@ def with_halo(
     halo = tails.join(targets, on=[*keys, "_ti"]).select(
         *[F.col("_tb").alias(c) if c == bucket else F.col(c) for c in df.columns], F.lit(False).alias(OWN)
     )
-    return own.unionByName(halo)
+    return plan.spread(own.unionByName(halo), *part)
