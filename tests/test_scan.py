@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sensorflow.functions.text import split_dropping_trailing
-from sensorflow.operators import aggregates, alerts, changelog, lateness, windows
+from sensorflow.operators import aggregates, alerts, changelog, lateness, state, windows
 from sensorflow.operators.scan import add_bucket, plan_buckets
 from tests.compare import assert_same_rows, rows_of
 
@@ -42,7 +42,7 @@ def test_fields_before_a_line_break_are_kept(spark):
 
 
 @pytest.mark.parametrize("job", [
-    changelog.retract_count_avg, aggregates.rolling_max_reading, alerts.rising_alerts, aggregates.rolling_reduce_max,
+    changelog.retract_count_avg, aggregates.rolling_max_reading, alerts.rising_alerts, aggregates.rolling_reduce_max, state.keyed_running_count,
 ])
 def test_tasks_follow_the_number_of_ranges(spark, job):
     df = spark.range(600).selectExpr("id AS seq", "concat('s', id % 3) AS id", "id AS ts", "cast(id * 7 % 11 AS double) AS temp", "timestamp_seconds(id) AS arrived")
