@@ -14,14 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sensorflow.operators.alerts import jump_alerts
+from sensorflow.operators.alerts import jump_alerts, rises, with_previous
 from sensorflow.operators.lateness import window_end
+from sensorflow.operators.scan import DEFAULT_ROWS_PER_BUCKET, plan_buckets
 from sensorflow.operators.words import running_token_count
 from sensorflow.sinks import folder_store
 from sensorflow.sinks.writers import write_documents
 from sensorflow.sources.lines import parse_lines
 from sensorflow.streaming.keyed_table import KeyedTable
-from sensorflow.streaming.processors import RisingAlert, SensorAlerts, SilenceAlert
+from sensorflow.streaming.processors import RisingAlert, SilenceAlert
 
 
 def wait_until_done(query: StreamingQuery, timeout_s: float | None = None) -> None:
@@ -323,24 +324,65 @@ def final_window_stats(spark: SparkSession, out_dir: str, view: str = "window_st
 
 
 def start_sensor_alerts(readings: DataFrame, out_dir: str, checkpoint: str, interval_s: int = 10, threshold: float = 10.0,
-                        clock: str = "arrived", trigger=None, name=None) -> StreamingQuery:
-    """Jump and rising alerts from one stream that delivers each sensor's readings in order of arrival.
+                        clock: str = "arrived", rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET, trigger=None, name=None) -> StreamingQuery:
+    """Jump and rising alerts from one stream that delivers readings in order of arrival.
 
-    The last temperature and pending deadline of each sensor are kept in the checkpoint.
+    A keyed table in ``checkpoint`` holds each sensor's last reading and the deadline that is set (``fire_time``). A
+    deadline fires in the batch whose readings reach it, whichever sensor they are from. A batch is cut into ranges of
+    ``rows_per_bucket`` readings, so no task holds all that a busy sensor sent. A replayed batch rewrites alerts and table.
     """
-    # The watermark stays behind the clock, so that readings of the same instant may come in two batches.
-    valid = readings.where(F.col("temp").isNotNull() & ~F.isnan("temp")).withWatermark(clock, "1 millisecond")
-    out = valid.groupBy("id").transformWithStateInPandas(SensorAlerts(interval_s * 1000, clock=clock, threshold=threshold), SensorAlerts.schema, "append", "EventTime")
-    return _start(out, checkpoint, _per_batch_writer(out_dir), "append", trigger or {"availableNow": True}, name)
+    interval = F.make_dt_interval(secs=F.lit(interval_s))
+    state = ["id", "seq", "temp", clock, "fire_time"]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        own = batch.where(F.col("temp").isNotNull() & ~F.isnan("temp")).select("id", "seq", "temp", clock)
+        own = own.withColumn("since", F.lit(None).cast("struct<rise: timestamp>"))
+        table = KeyedTable(batch.sparkSession, sensor_state(checkpoint), ["id"])
+        before = table.rows(batch_id)
+        reached = None
+        if before is not None:
+            reached = before.agg(F.max(F.unix_micros(clock))).first()[0]
+            # A sensor's carried reading comes first and stands for all before it.
+            own = own.unionByName(before.select("id", "seq", "temp", clock, F.struct((F.col("fire_time") - interval).alias("rise")).alias("since")))
+        now = own.agg(F.max(F.unix_micros(clock))).first()[0]
+        plan = plan_buckets(own, "seq", rows_per_bucket)
+        at = lambda micros: F.timestamp_micros(F.lit(micros).cast("bigint"))
+        fires = F.col("fire_time") <= F.coalesce("fall_time", at(now))
+        if reached is not None:
+            fires &= F.col("fire_time") > at(reached)
+        # Deadlines that fire, and one at most for each sensor that stays set.
+        found = rises(own, interval_s, clock=clock, plan=plan, since="since").withColumn("fires", fires)
+        found = found.where(F.col("fires") | F.col("fall_time").isNull()).persist()
+        jumps = with_previous(own, plan=plan).where(F.col("since").isNull() & (F.abs(F.col("temp") - F.col("prev_temp")) >= threshold))
+        jumps = jumps.select(F.lit("jump").alias("kind"), "id", F.col(clock).alias("alert_time"), "seq", "prev_temp", "temp")
+        jumps.unionByName(_rise_rows(found.where("fires"))).write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+        last = own.groupBy("id").agg(F.max("seq").alias("seq"), *[F.max_by(c, "seq").alias(c) for c in ("temp", clock)], F.max_by(F.col("since").isNull(), "seq").alias("new"))
+        # Sensors without a new reading keep their row.
+        last = last.where("new").join(found.where(F.col("fall_time").isNull()).select("id", "fire_time"), "id", "left").select(*state)
+        table.merge(last, batch_id, lambda rows: rows.groupBy("id").agg(F.max_by(F.struct(*state[1:]), "seq").alias("s")).select("id", "s.*"))
+        found.unpersist()
 
+    return _start(readings, checkpoint, write, "append", trigger or {"availableNow": True}, name)
 
-def all_sensor_alerts(spark: SparkSession, out_dir: str, checkpoint: str) -> DataFrame:
-    """All alerts of a finished input: those given out, and the deadlines that still wait in the checkpoint."""
-    raised = spark.read.parquet(out_dir).drop("batch_id")
-    state = spark.read.format("statestore").option("stateVarName", "rise").load(checkpoint)
-    due = state.where("value.deadline is not null and value.fired = 0")
+
+def sensor_state(checkpoint: str) -> str:
+    """Where the last readings and deadlines of ``start_sensor_alerts`` lie."""
+    return f"{checkpoint}/sensors"
+
+
+def _rise_rows(deadlines: DataFrame) -> DataFrame:
     nothing = [F.lit(None).cast(kind).alias(c) for c, kind in (("seq", "bigint"), ("prev_temp", "double"), ("temp", "double"))]
-    return raised.unionByName(due.select(F.lit("rise").alias("kind"), "key.id", F.timestamp_micros("value.deadline").alias("alert_time"), *nothing))
+    return deadlines.select(F.lit("rise").alias("kind"), "id", F.col("fire_time").alias("alert_time"), *nothing)
+
+
+def all_sensor_alerts(spark: SparkSession, out_dir: str, checkpoint: str, clock: str = "arrived") -> DataFrame:
+    """All alerts of a finished input: those given out, and the deadlines that no reading has reached yet."""
+    raised = spark.read.parquet(out_dir).drop("batch_id")
+    state = KeyedTable(spark, sensor_state(checkpoint), ["id"]).rows()
+    if state is None:
+        return raised
+    due = state.join(F.broadcast(state.agg(F.max(clock).alias("_reached"))), F.col("fire_time") > F.col("_reached"))
+    return raised.unionByName(_rise_rows(due))
 
 
 def start_silence_alerts(readings: DataFrame, out_dir: str, checkpoint: str, silence_s: int = 60, clock: str = "arrived",

@@ -96,40 +96,6 @@ class RisingAlert(StatefulProcessor):
         pass
 
 
-class SensorAlerts(RisingAlert):
-    """Rising alerts, and a jump alert for each reading that differs from the one before by ``threshold``."""
-
-    schema = "kind string, id string, alert_time timestamp, seq bigint, prev_temp double, temp double"
-
-    def __init__(self, interval_ms: int = 10_000, order: str = "seq", clock: str = "arrived", threshold: float = 10.0):
-        super().__init__(interval_ms, order, clock)
-        self.threshold = threshold
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        df = _rows(rows, [self.order])
-        if df.empty:
-            return
-        before = df["temp"].shift(1)
-        if self.state.exists():
-            before.iloc[0] = self.state.get()[0]
-        jump = (df["temp"] - before).abs() >= self.threshold
-        if jump.any():
-            own = df[jump]
-            times = pd.to_datetime(own[self.clock], utc=True)
-            yield pd.DataFrame({"kind": "jump", "id": key[0], "alert_time": times, "seq": own[self.order], "prev_temp": before[jump], "temp": own["temp"]})
-        yield from self._rises(super().handleInputRows(key, iter([df]), timerValues))
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        yield from self._rises(super().handleExpiredTimer(key, timerValues, expiredTimerInfo))
-
-    @staticmethod
-    def _rises(found: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for own in found:
-            empty = {"seq": pd.array([None] * len(own), "Int64"), "prev_temp": None, "temp": None}
-            rows = pd.DataFrame({"kind": "rise", "id": own["id"], "alert_time": own["fire_time"], **empty})
-            yield rows.astype({"prev_temp": "Float64", "temp": "Float64"})
-
-
 class SilenceAlert(StatefulProcessor):
     """Alert when a key isn't seen for ``interval_ms``, and tell when it is back.
 

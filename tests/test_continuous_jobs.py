@@ -68,6 +68,19 @@ def test_alerts_survive_stops(spark, scratch):
     assert_same_rows(rows_of(jobs.all_sensor_alerts(spark, f"{scratch}/out", f"{scratch}/ck").collect()), rows_of(jumps.union(rises).collect()))
 
 
+def test_alerts_of_a_busy_sensor_are_found_in_ranges(spark, scratch):
+    """Made-up readings of a busy sensor and a rare one, in three batches of several ranges each."""
+    temp = "cast(CASE WHEN id % 50 < 25 THEN id % 50 ELSE id * 7 % 23 END AS double) AS temp"
+    readings = spark.range(600).selectExpr("id AS seq", "if(id % 97 = 5, 'rare', 'busy') AS id", "id AS ts", temp, "timestamp_seconds(id) AS arrived")
+    land(readings, F.col("seq"), f"{scratch}/in", 3)
+    stream = landing_folder(spark, f"{scratch}/in", READINGS_SCHEMA, max_files_per_trigger=1)
+    jobs.run_available(jobs.start_sensor_alerts, stream, f"{scratch}/out", f"{scratch}/ck", rows_per_bucket=60)
+    got = jobs.all_sensor_alerts(spark, f"{scratch}/out", f"{scratch}/ck").collect()
+    assert sorted((r.seq, r.prev_temp) for r in got if r.kind == "jump") == sorted((r.seq, r.prev_temp) for r in alerts.jump_alerts(readings).collect())
+    rises = sorted((r.id, r.alert_time) for r in got if r.kind == "rise")
+    assert rises == sorted((r.id, r.fire_time) for r in alerts.rising_alerts(readings).collect()) and len(rises) > 10
+
+
 def test_a_batch_rewrites_only_the_buckets_of_its_keys(spark, scratch):
     keyed = KeyedTable(spark, f"{scratch}/table", ["id"], buckets=16)
     frame = lambda rows: spark.createDataFrame(rows, "id string, n long")
