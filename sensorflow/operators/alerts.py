stream_sensor_alerts: find jumps, rises and last readings from one pass

Symptom: on 3.6 million readings the job read 47.1 million rows and shuffled 641 MB.
Evidence: previous temperatures were computed apart for jumps and for rises, and joining each run of readings to the next one computed all runs twice.
Fix: previous temperatures are computed once per batch and kept while it is written; each run also tells when the run before it ended, so one aggregation replaces the join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1602 -> 996 s, shuffle 6.26 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 4.46 -> 7.61 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 207 -> 207 MB; at 6 GB of input CPU 11004 -> 4170 s, shuffle 43.36 -> 13.78 GB, spill 0.00 -> 0.00 GB, read 26.86 -> 45.34 GB, longest task 44 -> 19 s, peak JVM execution memory of a task 604 -> 570 MB; with hot keys, at 1 GB of input CPU 2065 -> 1017 s, shuffle 6.16 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 4.46 -> 7.46 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 252 -> 285 MB.

@@ -45,32 +45,34 @@ def rises(
     plan=None,
     rows_per_bucket=None,
     since: str | None = None,
+    previous: str | None = None,
 ) -> DataFrame:
     """``(id, fire_time, fall_time)``: the deadline of each run of readings without a fall that has a rise, and
     when a fall ended the run (null if none did).
 
     Falls cut each sensor's readings into runs (numbered by a running count of falls). A run's deadline is
-    its first rise plus the interval. Runs are joined to their successor by number, so no sensor's history
-    is gathered in one place.
+    its first rise plus the interval. Each run also tells when the one before it ended, so one aggregation by run
+    number finds both, and no sensor's history is gathered in one place.
 
     ``since`` names a column ``struct<rise: timestamp>`` by which a sensor's first row can stand for all its readings
     so far: the row has the last of them, and ``rise`` the first rise of the run that goes on. Other rows have null.
+    ``previous`` names the column that ``with_previous`` added, if ``df`` has been through it.
     """
     plan = _plan(df, order, plan, rows_per_bucket)
-    p = with_previous(df, key, order, temp, plan=plan)
-    last = F.coalesce(F.col("prev_temp"), F.lit(initial_last))
+    p = df if previous else with_previous(df, key, order, temp, plan=plan)
+    last = F.coalesce(F.col(previous or "prev_temp"), F.lit(initial_last))
     own = F.col(since).isNull() if since else F.lit(True)
     rise = F.when(own & (F.col(temp) > last), F.col(clock))
     p = p.select(key, order, clock, (own & (F.col(temp) < last)).alias("_fall"), (F.coalesce(F.col(since)["rise"], rise) if since else rise).alias("_rise"))
     runs = running(add_bucket(p, order, plan), [key], [order], [("run", "count", F.when(F.col("_fall"), F.lit(1)))], plan)
-    first = [F.min("_rise").alias("_rise"), F.min(clock).alias(clock)]
     # Runs are made small where their rows lie before they are dealt out.
-    per_run = plan.spread(runs.groupBy(key, BUCKET, "run").agg(*first), key, "run").groupBy(key, "run").agg(*first)
-    deadline = per_run.where(F.col("_rise").isNotNull()).select(
-        key, "run", (F.col("_rise") + F.make_dt_interval(secs=F.lit(interval_seconds))).alias("fire_time")
-    )
-    following = plan.spread(per_run.select(key, (F.col("run") - 1).alias("run"), F.col(clock).alias("fall_time")), key, "run")
-    return deadline.join(following, on=[key, "run"], how="left").select(key, "fire_time", "fall_time")
+    parts = runs.groupBy(key, BUCKET, "run").agg(F.min("_rise").alias("_rise"), F.min(clock).alias(clock))
+    # Rows without a key end no run.
+    ended, nothing = F.when(F.col(key).isNotNull(), F.col(clock)), F.lit(None)
+    told = parts.select(key, F.stack(F.lit(2), F.col("run"), F.col("_rise"), nothing, F.col("run") - 1, nothing, ended).alias("run", "_rise", "fall_time"))
+    per_run = plan.spread(told, key, "run").groupBy(key, "run").agg(F.min("_rise").alias("_rise"), F.min("fall_time").alias("fall_time"))
+    fire_time = F.col("_rise") + F.make_dt_interval(secs=F.lit(interval_seconds))
+    return per_run.where(F.col("_rise").isNotNull()).select(key, fire_time.alias("fire_time"), "fall_time")
 
 
 def rising_alerts(

@@ -344,23 +344,26 @@ def start_sensor_alerts(readings: DataFrame, out_dir: str, checkpoint: str, inte
             reached = before.agg(F.max(F.unix_micros(clock))).first()[0]
             # A sensor's carried reading comes first and stands for all before it.
             own = own.unionByName(before.select("id", "seq", "temp", clock, F.struct((F.col("fire_time") - interval).alias("rise")).alias("since")))
-        now = own.agg(F.max(F.unix_micros(clock))).first()[0]
         plan = plan_buckets(own, "seq", rows_per_bucket)
+        # Jumps, deadlines and last readings all come from these rows.
+        own = with_previous(own, plan=plan).persist()
+        now = own.agg(F.max(F.unix_micros(clock))).first()[0]
         at = lambda micros: F.timestamp_micros(F.lit(micros).cast("bigint"))
         fires = F.col("fire_time") <= F.coalesce("fall_time", at(now))
         if reached is not None:
             fires &= F.col("fire_time") > at(reached)
         # Deadlines that fire, and one at most for each sensor that stays set.
-        found = rises(own, interval_s, clock=clock, plan=plan, since="since").withColumn("fires", fires)
+        found = rises(own, interval_s, clock=clock, plan=plan, since="since", previous="prev_temp").withColumn("fires", fires)
         found = found.where(F.col("fires") | F.col("fall_time").isNull()).persist()
-        jumps = with_previous(own, plan=plan).where(F.col("since").isNull() & (F.abs(F.col("temp") - F.col("prev_temp")) >= threshold))
+        jumps = own.where(F.col("since").isNull() & (F.abs(F.col("temp") - F.col("prev_temp")) >= threshold))
         jumps = jumps.select(F.lit("jump").alias("kind"), "id", F.col(clock).alias("alert_time"), "seq", "prev_temp", "temp")
         jumps.unionByName(_rise_rows(found.where("fires"))).write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
         last = own.groupBy("id").agg(F.max("seq").alias("seq"), *[F.max_by(c, "seq").alias(c) for c in ("temp", clock)], F.max_by(F.col("since").isNull(), "seq").alias("new"))
         # Sensors without a new reading keep their row.
         last = last.where("new").join(found.where(F.col("fall_time").isNull()).select("id", "fire_time"), "id", "left").select(*state)
         table.merge(last, batch_id, lambda rows: rows.groupBy("id").agg(F.max_by(F.struct(*state[1:]), "seq").alias("s")).select("id", "s.*"))
-        found.unpersist()
+        for df in (found, own):
+            df.unpersist()
 
     return _start(readings, checkpoint, write, "append", trigger or {"availableNow": True}, name)
 

@@ -81,6 +81,13 @@ def test_alerts_of_a_busy_sensor_are_found_in_ranges(spark, scratch):
     assert rises == sorted((r.id, r.fire_time) for r in alerts.rising_alerts(readings).collect()) and len(rises) > 10
 
 
+def test_alerts_read_a_batch_twice(spark, scratch):
+    """Once to count its rows, once to find all alerts."""
+    query = jobs.start_sensor_alerts(table_stream(spark, data_dir("sf0.001"), "readings", READINGS_SCHEMA), f"{scratch}/out", f"{scratch}/ck")
+    jobs.wait_until_done(query)
+    assert sum(p["numInputRows"] for p in query.recentProgress) == 2 * table(spark, data_dir("sf0.001"), "readings").count()
+
+
 def test_a_batch_rewrites_only_the_buckets_of_its_keys(spark, scratch):
     keyed = KeyedTable(spark, f"{scratch}/table", ["id"], buckets=16)
     frame = lambda rows: spark.createDataFrame(rows, "id string, n long")

@@ -109,6 +109,19 @@ def test_rising_alert_cases(spark):
     assert got == sorted([("up", 10), ("flat", 10), ("cold", 13), ("again", 10), ("again", 22), ("solo", 10)])
 
 
+@pytest.mark.parametrize("rows_per_bucket", [1000, 5])
+def test_rises_where_ids_and_times_are_missing(spark, rows_per_bucket):
+    """Made-up readings. Without an id no fall is matched to a rise; a fall without a time counts from the next time."""
+    temps = [5, 6, 6, 3, 4, 9, 9, 2, 1, 8, 8, 7, 7, 9, 3, 5]
+    rows = [(2 * i + k, key, float(t), None if i in (3, 4, 9) else 7 * i) for i, t in enumerate(temps) for k, key in enumerate([None, "a"])]
+    df = spark.createDataFrame(rows, "seq long, id string, temp double, at long").withColumn("arrived", F.timestamp_seconds("at"))
+    found = alerts.rises(df, rows_per_bucket=rows_per_bucket).select("id", F.unix_seconds("fire_time"), F.unix_seconds("fall_time"))
+    got = rows_of(found.collect())
+    assert sorted(r[1:] for r in got if r[0] and r[2]) == [(10, 35), (45, 49), (101, 98)]
+    assert [r[1:] for r in got if r[0] and not r[2]] == [(115, None)]
+    assert (None, 10, None) in got and not any(r[2] for r in got if r[0] is None)
+
+
 @pytest.mark.parametrize("line,expected", [
     ("a  b  ", ["a", "", "b"]), (" a", ["", "a"]), ("", [""]), ("  ", []), ("x\ty z", ["x\ty", "z"]),
 ])
