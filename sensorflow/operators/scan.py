@@ -181,22 +181,18 @@ def with_halo(
     most its own last ``n`` rows to each of the next ``n`` buckets of the key, so the copies are
     bounded by ``n * n`` per bucket, independent of key size. Filter on ``_own`` afterwards.
     """
-    own = df.withColumn(OWN, F.lit(True))
     if not plan.multi or n <= 0:
-        return own
+        return df.withColumn(OWN, F.lit(True))
     part = [*keys, bucket]
-    idx = df.groupBy(*part).count().select(
-        *part, F.row_number().over((Window.partitionBy(*keys) if keys else Window).orderBy(bucket)).alias("_bi")
-    )
+    rows = plan.spread(df, *part)
     w_desc = Window.partitionBy(*part).orderBy(*[F.col(o).desc() for o in order])
-    tails = plan.spread(df, *part).withColumn("_rd", F.row_number().over(w_desc)).where(F.col("_rd") <= n).drop("_rd")
-    tails = (
-        tails.join(idx, on=part)
-        .withColumn("_d", F.explode(F.sequence(F.lit(1), F.lit(n))))
-        .withColumn("_ti", F.col("_bi") + F.col("_d"))
-    )
-    targets = idx.select(*keys, F.col("_bi").alias("_ti"), F.col(bucket).alias("_tb"))
-    halo = tails.join(targets, on=[*keys, "_ti"]).select(
+    tails = rows.withColumn("_rd", F.row_number().over(w_desc)).where(F.col("_rd") <= n).drop("_rd")
+    # The few rows of ``tails`` also tell in which ranges a key occurs, so ``df`` isn't read again for that.
+    w_key = Window.partitionBy(*keys) if keys else Window
+    tails = tails.withColumn("_bi", F.dense_rank().over(w_key.orderBy(bucket)))
+    targets = [F.max(bucket).over(w_key.orderBy("_bi").rangeBetween(d, d)) for d in range(1, n + 1)]
+    halo = tails.withColumn("_tb", F.array(*targets)).withColumn("_tb", F.explode("_tb")).dropna(subset=[*part, "_tb"]).select(
         *[F.col("_tb").alias(c) if c == bucket else F.col(c) for c in df.columns], F.lit(False).alias(OWN)
     )
-    return plan.spread(own.unionByName(halo), *part)
+    # Both sides are dealt out alike, so a window by ``part`` finds the rows in place and they are moved once.
+    return rows.withColumn(OWN, F.lit(True)).unionByName(plan.spread(halo, *part))

@@ -49,3 +49,19 @@ def test_tasks_follow_the_number_of_ranges(spark, job):
     cut = job(df, rows_per_bucket=50)
     assert cut.rdd.getNumPartitions() >= 12
     assert_same_rows(rows_of(cut.collect()), rows_of(job(df).collect()))
+
+
+def test_ranges_read_their_rows_once(spark, scratch):
+    """Made-up rows; some have no id, and get no rows of earlier ranges."""
+    made = spark.range(600).selectExpr("id AS seq", "if(id % 7 = 0, null, concat('s', id % 3)) AS id", "id AS ts", "cast(id * 7 % 11 AS double) AS temp")
+    made.write.parquet(f"{scratch}/rows")
+    df = spark.read.parquet(f"{scratch}/rows")
+    plan = plan_buckets(df, "ts", 50)
+    found = windows.with_two_before(df, rows_per_bucket=50)
+    got = {r.seq: r for r in found.collect()}
+    done = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert done.count("FileScan") == 1 and "Join" not in done
+    whole = {r.seq: r for r in windows.with_two_before(df).collect()}
+    assert all(got[s] == whole[s] for s in got if got[s].id) and len(got) == 600
+    first = {min(s for s in got if got[s].id is None and s >= cut) for cut in plan.cuts}
+    assert all(got[s].middle is None for s in first) and got[max(first) + 7].middle.seq == max(first)
