@@ -44,7 +44,7 @@ class FolderStore:
         self._add(name, mapping.items())
 
     def bulk_upsert(self, index: str, documents: list[tuple[str, dict]]) -> None:
-        self._add(index, ((key, json.dumps(document)) for key, document in documents))
+        self._add(index, documents)
 
     def close(self) -> None:
         for stream, written, final in self.open.values():
@@ -58,7 +58,7 @@ def opener(folder: str, version: int = 0):
 
 
 def entries(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """``(key, value)`` as the hash or index ``name`` holds them; none if nothing was ever written."""
+    """``(key, value)`` as the hash or index ``name`` holds them, documents as JSON text; none if nothing was ever written."""
     schema = "key string, value string, version bigint"
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}")
     if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):

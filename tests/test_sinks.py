@@ -177,3 +177,17 @@ def test_a_later_version_of_an_entry_counts(spark, scratch):
     unfinished.hset_many("names", {"b": "never closed"})
     assert [tuple(r) for r in folder_store.entries(spark, scratch, "names").collect()] == [("a,\n\"é", "new")]
     assert folder_store.entries(spark, scratch, "none").count() == 0
+
+
+def test_documents_are_encoded_once(spark, scratch):
+    """Made-up documents. They come back as the JSON text they were, also from entries that hold such text."""
+    documents = {"a": {"seq": 1 << 62, "id": 'q"\\ü\n', "temperature": None}, "b": {"id": "", "at": float("nan")}, "c": {}}
+    client = folder_store.opener(scratch)()
+    client.bulk_upsert("sensor", list(documents.items()))
+    client.hset_many("sensor", {"d": json.dumps({"id": "as text"})})
+    client.close()
+    [name] = os.listdir(f"{scratch}/sensor/version=0")
+    with open(f"{scratch}/sensor/version=0/{name}") as lines:
+        assert [type(json.loads(line)["value"]) for line in lines] == [dict, dict, dict, str]
+    got = {r.key: r.value for r in folder_store.entries(spark, scratch, "sensor").collect()}
+    assert got == {key: json.dumps(document) for key, document in documents.items()} | {"d": '{"id": "as text"}'}
